@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.predicates import is_failure, is_valid_row
 from logscope.operators.ranking import top_k
+from logscope.plans.sql_fragments import SQL_ON_DAY
 
 
 def _failures(logs: DataFrame) -> DataFrame:
@@ -40,3 +41,34 @@ def component_failure_hosts(logs: DataFrame) -> DataFrame:
         F.countDistinct("host").alias("host_count"),
         F.countDistinct("location").alias("location_count"),
     )
+
+
+# --- reference SQL (DuckDB), restating each analysis for tests -----------------
+
+
+FAILURE_COUNT_BY_COMPONENT_SQL = """
+SELECT component, count(*) AS failure_count FROM node_logs
+WHERE label IS NOT NULL AND content LIKE '%failed%' GROUP BY component
+"""
+
+TOP_FAILING_COMPONENTS_SQL = f"""
+SELECT * FROM ({FAILURE_COUNT_BY_COMPONENT_SQL})
+ORDER BY failure_count DESC, component COLLATE "C" ASC LIMIT 10
+"""
+
+TOP_FAILING_COMPONENTS_ON_DAY_SQL = f"""
+SELECT component, count(*) AS failure_count FROM node_logs
+WHERE label IS NOT NULL AND {SQL_ON_DAY} AND content LIKE '%failed%' GROUP BY component
+ORDER BY failure_count DESC, component COLLATE "C" ASC LIMIT 10
+"""
+
+FAILURES_BY_COMPONENT_DAY_SQL = """
+SELECT log_date, component, count(*) AS failure_count FROM node_logs
+WHERE label IS NOT NULL AND content LIKE '%failed%' GROUP BY ALL
+"""
+
+COMPONENT_FAILURE_HOSTS_SQL = """
+SELECT component, count(*) AS failure_count, count(DISTINCT host) AS host_count,
+       count(DISTINCT location) AS location_count
+FROM node_logs WHERE label IS NOT NULL AND content LIKE '%failed%' GROUP BY component
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.clock import hour_of
 from logscope.functions.predicates import is_cron, is_error, is_valid_row
+from logscope.plans.sql_fragments import SQL_HOUR, SQL_IS_ERROR, SQL_ON_DAY
 
 HOUR = "hour_of_day"
 
@@ -80,3 +81,46 @@ def approx_distinct_hosts_by_hour(logs: DataFrame, rsd: float = 0.01) -> DataFra
         .groupBy(hour_of("log_time").alias(HOUR))
         .agg(F.approx_count_distinct("host", rsd).alias("host_count"))
     )
+
+
+# --- reference SQL (DuckDB), restating each analysis for tests -----------------
+
+
+CRON_COUNT_BY_DAY_HOUR_SQL = f"""
+SELECT log_date, {SQL_HOUR} AS hour_of_day, count(*) AS cron_count
+FROM node_logs
+WHERE label IS NOT NULL AND (component LIKE '%cron%' OR content LIKE '%cron%')
+GROUP BY ALL
+"""
+
+CRON_AVG_BY_HOUR_SQL = f"""
+SELECT hour_of_day, avg(cron_count)::DOUBLE AS avg_cron_count
+FROM ({CRON_COUNT_BY_DAY_HOUR_SQL}) GROUP BY hour_of_day
+"""
+
+LOG_COUNT_BY_DAY_HOUR_SQL = f"""
+SELECT log_date, {SQL_HOUR} AS hour_of_day, count(*) AS line_count
+FROM node_logs WHERE label IS NOT NULL GROUP BY ALL
+"""
+
+LOG_AVG_BY_HOUR_SQL = f"""
+SELECT hour_of_day, avg(line_count)::DOUBLE AS avg_log_count
+FROM ({LOG_COUNT_BY_DAY_HOUR_SQL}) GROUP BY hour_of_day
+"""
+
+LOG_COUNT_BY_HOUR_SQL = f"""
+SELECT {SQL_HOUR} AS hour_of_day, count(*) AS activity_count
+FROM node_logs WHERE label IS NOT NULL GROUP BY ALL
+"""
+
+LOG_COUNT_BY_HOUR_ON_DAY_SQL = f"""
+SELECT {SQL_HOUR} AS hour_of_day, count(*) AS activity_count
+FROM node_logs WHERE label IS NOT NULL AND {SQL_ON_DAY} GROUP BY ALL
+"""
+
+ERROR_LINES_BY_HOUR_SQL = f"""
+SELECT {SQL_HOUR} AS hour_of_day, count(*) AS total_lines,
+       count(*) FILTER (WHERE {SQL_IS_ERROR}) AS error_lines,
+       (count(*) FILTER (WHERE {SQL_IS_ERROR}))::DOUBLE / count(*) AS error_share
+FROM node_logs WHERE label IS NOT NULL GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from logscope.functions.clock import local_timestamp
 from logscope.functions.predicates import is_cron_component, is_error, is_valid_row
 from logscope.operators.ranking import top_k
 from logscope.operators.threshold import above_quantile, quantile_threshold
+from logscope.plans.sql_fragments import SQL_IS_ERROR, SQL_ON_DAY
 
 MIN_LOGS = 300
 QUANTILE = 0.95
@@ -106,3 +107,64 @@ def node_first_last_seen(logs: DataFrame) -> DataFrame:
         .groupBy("location")
         .agg(F.count(F.lit(1)).alias("line_count"), F.min(ts).alias("first_seen"), F.max(ts).alias("last_seen"))
     )
+
+
+# --- reference SQL (DuckDB), restating each analysis for tests -----------------
+
+
+
+def _stats_sql(keys: str, where: str = "TRUE") -> str:
+    return f"""
+SELECT {keys}, count(*) AS total_logs,
+       count(*) FILTER (WHERE {SQL_IS_ERROR}) AS error_count,
+       count(*) FILTER (WHERE coalesce(component LIKE '%cron%', false)) AS cron_jobs
+FROM node_logs WHERE label IS NOT NULL AND {where} GROUP BY ALL
+"""
+
+
+NODE_STATS_SQL = _stats_sql("location")
+NODE_STATS_BY_DAY_SQL = _stats_sql("log_date, location")
+
+NOISE_THRESHOLD_SQL = f"""
+SELECT count(*) AS qualifying_nodes, quantile_cont(total_logs, 0.95)::DOUBLE AS threshold
+FROM ({NODE_STATS_SQL}) WHERE total_logs > 300
+"""
+
+
+def _noisy_sql(where: str = "TRUE") -> str:
+    return f"""
+WITH kept AS (SELECT * FROM ({_stats_sql("location", where)}) WHERE total_logs > 300)
+SELECT * FROM kept WHERE total_logs > (SELECT quantile_cont(total_logs, 0.95) FROM kept)
+ORDER BY total_logs DESC, location COLLATE "C" LIMIT 10
+"""
+
+
+NOISY_NODES_SQL = _noisy_sql()
+NOISY_NODES_ON_DAY_SQL = _noisy_sql(SQL_ON_DAY)
+
+NOISY_NODES_BY_DAY_SQL = f"""
+WITH kept AS (SELECT * FROM ({NODE_STATS_BY_DAY_SQL}) WHERE total_logs > 300),
+above AS (
+  SELECT * FROM kept
+  QUALIFY total_logs > quantile_cont(total_logs, 0.95) OVER (PARTITION BY log_date)
+)
+SELECT * FROM above
+QUALIFY row_number() OVER (PARTITION BY log_date ORDER BY total_logs DESC, location COLLATE "C") <= 10
+"""
+
+DAILY_LOG_VOLUME_SQL = """
+SELECT log_date, count(*) AS line_count, count(DISTINCT host) AS host_count
+FROM node_logs WHERE label IS NOT NULL GROUP BY log_date
+"""
+
+NODE_FIRST_LAST_SEEN_SQL = """
+WITH t AS (
+  SELECT location,
+         CASE WHEN regexp_matches(log_date, '^[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}$')
+                   AND regexp_matches(log_time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+              THEN TRY_STRPTIME(log_date || ' ' || log_time, '%Y.%m.%d %H:%M:%S') END AS ts
+  FROM node_logs WHERE label IS NOT NULL
+)
+SELECT location, count(*) AS line_count, min(ts) AS first_seen, max(ts) AS last_seen
+FROM t GROUP BY location
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logscope.functions.clock import is_valid_clock, is_valid_date, naive_epoch_seconds
 from logscope.functions.parse import alert_category, is_accepted, is_labelled, parsed_columns, token_at
 from logscope.functions.predicates import is_valid_row
+from logscope.plans.sql_fragments import SQL_LOG_COLUMNS, SQL_PARSED_LINES, SQL_TOKEN, SQL_WS
 from logscope.schema import LOG_COLUMNS
 
 #: English month abbreviations, January first, as nodes stamp them.
@@ -124,3 +125,74 @@ def feed_redeliveries(feed: DataFrame) -> DataFrame:
         )
         .filter(F.col("deliveries") >= 2)
     )
+
+
+# --- reference SQL (DuckDB), restating each analysis for tests -----------------
+
+_CLOCK_RE = "^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_DATE_RE = "^[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}$"
+
+REJECTED_LINES_SQL = f"{SQL_PARSED_LINES} SELECT value FROM parsed WHERE label IS NULL"
+
+PARSE_QUALITY_SUMMARY_SQL = f"""{SQL_PARSED_LINES}
+SELECT count(*) AS total_lines,
+       count(*) FILTER (WHERE label IS NOT NULL) AS accepted_lines,
+       count(*) FILTER (WHERE label IS NULL) AS rejected_lines,
+       count(*) FILTER (WHERE label IS NULL AND NOT regexp_matches(value, '^{SQL_WS}')
+                        AND regexp_extract(value, '^({SQL_TOKEN}*)', 1) <> '-') AS alert_lines,
+       count(*) FILTER (WHERE label IS NOT NULL AND pid IS NULL) AS null_pid_lines,
+       count(*) FILTER (WHERE label IS NOT NULL AND day_of_month IS NULL) AS null_day_lines,
+       count(*) FILTER (WHERE label IS NOT NULL AND NOT coalesce(regexp_matches(log_time, '{_CLOCK_RE}'), false))
+         AS null_hour_lines
+FROM parsed
+"""
+
+ALERT_COUNTS_BY_CATEGORY_SQL = f"""
+WITH a AS (
+  SELECT regexp_extract(value, '^([A-Z][A-Z0-9_]*){SQL_WS}', 1) AS category,
+         NULLIF(string_split_regex(value, '{SQL_WS}+')[4], '') AS host
+  FROM syslog_lines
+)
+SELECT category, count(*) AS line_count, count(DISTINCT host) AS host_count
+FROM a WHERE category <> '' GROUP BY category
+"""
+
+DUPLICATE_LINES_SQL = """
+SELECT value, count(*) AS occurrences FROM syslog_lines GROUP BY value HAVING count(*) >= 2
+"""
+
+LOG_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT CAST({c} AS VARCHAR)) AS distinct_count FROM node_logs"
+    for c in SQL_LOG_COLUMNS.split(", ")
+)
+
+DATE_FIELD_MISMATCHES_SQL = f"""
+WITH t AS (
+  SELECT log_date, month_name, day_of_month,
+         TRY_STRPTIME(log_date, '%Y.%m.%d') AS d
+  FROM node_logs
+  WHERE label IS NOT NULL AND day_of_month IS NOT NULL AND regexp_matches(log_date, '{_DATE_RE}')
+)
+SELECT log_date, month_name, day_of_month, count(*) AS line_count FROM t
+WHERE d IS NOT NULL
+  AND (month_name IS DISTINCT FROM strftime(d, '%b') OR day_of_month <> day(d))
+GROUP BY ALL
+"""
+
+CLOCK_OFFSETS_BY_HOST_SQL = f"""
+WITH t AS (
+  SELECT host,
+         CASE WHEN regexp_matches(epoch, '^[0-9]+$') THEN TRY_CAST(epoch AS BIGINT) END AS e,
+         CASE WHEN regexp_matches(log_date, '{_DATE_RE}') AND regexp_matches(log_time, '{_CLOCK_RE}')
+              THEN TRY_STRPTIME(log_date || ' ' || log_time, '%Y.%m.%d %H:%M:%S') END AS ts
+  FROM node_logs WHERE label IS NOT NULL
+)
+SELECT host, e - date_diff('second', TIMESTAMP '1970-01-01 00:00:00', ts) AS offset_s, count(*) AS line_count
+FROM t WHERE e IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+"""
+
+FEED_REDELIVERIES_SQL = """
+SELECT value, count(*) AS deliveries, min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM syslog_feed GROUP BY value HAVING count(*) >= 2
+"""

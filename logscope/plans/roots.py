@@ -14,6 +14,7 @@ from logscope.functions.clock import hour_of
 from logscope.functions.predicates import is_root_open, is_valid_row
 from logscope.operators.hours import fill_hours
 from logscope.operators.ranking import top_ties
+from logscope.plans.sql_fragments import SQL_HOUR, SQL_ON_DAY
 
 HOUR = "hour_of_day"
 #: Filler host name of an hour without root opens ("none"), as the charts labelled it.
@@ -59,3 +60,53 @@ def top_root_hosts_by_day_hour(logs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("session_count"))
     )
     return top_ties(counts, ["log_date", HOUR], "session_count")
+
+
+# --- reference SQL (DuckDB), restating each analysis for tests -----------------
+
+
+
+def _opens_sql(where: str = "TRUE") -> str:
+    return f"""
+SELECT {SQL_HOUR} AS hour_of_day, host, count(*) AS session_count
+FROM node_logs
+WHERE label IS NOT NULL AND content LIKE '%session opened for user root%' AND {where}
+GROUP BY ALL
+"""
+
+
+ROOT_OPENS_BY_HOUR_HOST_SQL = _opens_sql()
+
+TOP_ROOT_HOSTS_BY_HOUR_SQL = f"""
+SELECT hour_of_day, host, session_count FROM ({ROOT_OPENS_BY_HOUR_HOST_SQL})
+QUALIFY session_count = max(session_count) OVER (PARTITION BY hour_of_day)
+"""
+
+
+def _dense_sql(where: str = "TRUE") -> str:
+    return f"""
+WITH top AS (
+  SELECT hour_of_day, host, session_count FROM ({_opens_sql(where)})
+  QUALIFY session_count = max(session_count) OVER (PARTITION BY hour_of_day)
+)
+SELECT h.hour_of_day::INTEGER AS hour_of_day, coalesce(t.host, 'Aucun') AS host,
+       coalesce(t.session_count, 0)::BIGINT AS session_count
+FROM range(24) AS h(hour_of_day) LEFT JOIN top t ON t.hour_of_day = h.hour_of_day
+"""
+
+
+TOP_ROOT_HOSTS_BY_HOUR_DENSE_SQL = _dense_sql()
+TOP_ROOT_HOSTS_ON_DAY_SQL = _dense_sql(SQL_ON_DAY)
+
+TIED_HOSTS_BY_HOUR_SQL = f"""
+SELECT hour_of_day, string_agg(host, chr(10) ORDER BY host COLLATE "C") AS hosts
+FROM ({TOP_ROOT_HOSTS_BY_HOUR_SQL}) WHERE hour_of_day BETWEEN 0 AND 23 GROUP BY hour_of_day
+"""
+
+TOP_ROOT_HOSTS_BY_DAY_HOUR_SQL = f"""
+SELECT log_date, {SQL_HOUR} AS hour_of_day, host, count(*) AS session_count
+FROM node_logs
+WHERE label IS NOT NULL AND content LIKE '%session opened for user root%'
+GROUP BY log_date, hour_of_day, host
+QUALIFY session_count = max(session_count) OVER (PARTITION BY log_date, hour_of_day)
+"""

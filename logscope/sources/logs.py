@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.functions.parse import parsed_columns
+from logscope.plans.sql_fragments import SQL_LOG_COLUMNS, SQL_PARSED_LINES
 from logscope.schema import LOG_COLUMNS, LOG_SCHEMA
 
 
@@ -97,3 +98,16 @@ def logs_in_date_range(spark: SparkSession, path: str, start: str, end: str) ->
     """
     logs = spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
     return logs.filter(F.col("log_date").between(start, end))
+
+
+# --- reference SQL (DuckDB), restating the conversion and reads for tests -------
+
+CONVERT_LOGS_SQL = f"{SQL_PARSED_LINES} SELECT {SQL_LOG_COLUMNS} FROM parsed"
+
+READ_LOG_TABLE_SQL = f"SELECT {SQL_LOG_COLUMNS} FROM node_logs"
+
+DAY_LOGS_SQL = f"SELECT {SQL_LOG_COLUMNS} FROM node_logs WHERE month_name = 'Jan' AND day_of_month = 12"
+
+LOGS_IN_DATE_RANGE_SQL = (
+    f"SELECT {SQL_LOG_COLUMNS} FROM node_logs WHERE log_date BETWEEN '2026.01.10' AND '2026.01.12'"
+)
