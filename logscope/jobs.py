@@ -18,6 +18,9 @@ from logscope.sources.feed import read_feed
 from logscope.sources.logs import convert_logs as _convert, logs_in_date_range as _range
 from logscope.sources.logs import read_logs, write_logs
 from logscope.sources.raw import read_lines
+from logscope.streaming import queries as streaming
+from logscope.streaming.sinks import read_latest
+from logscope.streaming.sources import feed_stream
 
 #: The single day the original notebook looked at.
 DAY_MONTH, DAY = "Jan", 12
@@ -265,3 +268,66 @@ def clock_offsets_by_host(spark: SparkSession, dataset: str) -> DataFrame:
 
 def feed_redeliveries(spark: SparkSession, dataset: str) -> DataFrame:
     return quality.feed_redeliveries(feed(spark, dataset))
+
+
+# --- streaming over the feed ----------------------------------------------------
+
+
+def _feed_stream(spark: SparkSession, dataset: str) -> DataFrame:
+    return feed_stream(spark, dataset.rstrip("/"), pattern="syslog_feed.parquet")
+
+
+def _run_changelog(spark: SparkSession, name: str, updates: DataFrame, keys: list[str]) -> DataFrame:
+    out = new_work_dir(spark, name)
+    checkpoint = new_work_dir(spark, f"{name}-checkpoint")
+    streaming.start_changelog(updates, out, checkpoint).awaitTermination()
+    return read_latest(spark, out, keys, updates.schema)
+
+
+def _run_files(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    out = new_work_dir(spark, name)
+    checkpoint = new_work_dir(spark, f"{name}-checkpoint")
+    streaming.start_files(rows, out, checkpoint).awaitTermination()
+    return spark.read.schema(rows.schema).parquet(out)
+
+
+def stream_convert_logs(spark: SparkSession, dataset: str) -> DataFrame:
+    """Convert the feed continuously into log rows keyed by msg_id (file sink, exactly once)."""
+    return _run_files(spark, "stream_convert_logs", streaming.converted(_feed_stream(spark, dataset)))
+
+
+def stream_log_count_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    updates = streaming.log_count_by_hour_updates(_feed_stream(spark, dataset))
+    return _run_changelog(spark, "stream_log_count_by_hour", updates, ["hour_of_day"])
+
+
+def stream_failures_by_component(spark: SparkSession, dataset: str) -> DataFrame:
+    updates = streaming.failures_by_component_updates(_feed_stream(spark, dataset))
+    return _run_changelog(spark, "stream_failures_by_component", updates, ["component"])
+
+
+def stream_alert_counts(spark: SparkSession, dataset: str) -> DataFrame:
+    updates = streaming.alert_count_updates(_feed_stream(spark, dataset))
+    return _run_changelog(spark, "stream_alert_counts", updates, ["category"])
+
+
+def stream_event_time_counts(spark: SparkSession, dataset: str) -> DataFrame:
+    updates = streaming.event_time_count_updates(_feed_stream(spark, dataset))
+    return _run_changelog(spark, "stream_event_time_counts", updates, ["window_start", "location"])
+
+
+def stream_noisy_nodes(spark: SparkSession, dataset: str) -> DataFrame:
+    """Running node statistics over the feed, then the noisy-node report over their latest values."""
+    updates = streaming.node_stats_updates(_feed_stream(spark, dataset))
+    stats = _run_changelog(spark, "stream_node_stats", updates, ["location"])
+    return nodes.noisy_from_stats(stats)
+
+
+def stream_late_lines(spark: SparkSession, dataset: str) -> DataFrame:
+    return _run_files(spark, "stream_late_lines", streaming.late_lines(_feed_stream(spark, dataset)))
+
+
+def stream_root_session_durations(spark: SparkSession, dataset: str) -> DataFrame:
+    return _run_files(
+        spark, "stream_root_session_durations", streaming.session_durations(_feed_stream(spark, dataset))
+    )

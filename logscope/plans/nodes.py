@@ -52,6 +52,26 @@ def noise_threshold(logs: DataFrame, min_logs: int = MIN_LOGS, quantile: float =
     )
 
 
+def noisy_from_stats(
+    stats: DataFrame,
+    min_logs: int = MIN_LOGS,
+    quantile: float = QUANTILE,
+    limit: int | None = 10,
+    accuracy: int | None = None,
+) -> DataFrame:
+    """Noisy nodes from per-node statistics (one row per location).
+
+    Keeps nodes with more than ``min_logs`` lines, then those strictly above the
+    ``quantile`` of the kept totals; returns the first ``limit`` by total
+    descending then location (``None`` for all).
+    """
+    kept = stats.filter(F.col("total_logs") > min_logs)
+    noisy = above_quantile(kept, "total_logs", quantile, accuracy=accuracy)
+    if limit is None:
+        return noisy
+    return top_k(noisy, "total_logs", "location", limit)
+
+
 def noisy_nodes(
     logs: DataFrame,
     min_logs: int = MIN_LOGS,
@@ -66,11 +86,7 @@ def noisy_nodes(
     are returned (``None`` for all). ``accuracy`` switches to an approximate
     percentile for very many nodes.
     """
-    kept = node_stats(logs).filter(F.col("total_logs") > min_logs)
-    noisy = above_quantile(kept, "total_logs", quantile, accuracy=accuracy)
-    if limit is None:
-        return noisy
-    return top_k(noisy, "total_logs", "location", limit)
+    return noisy_from_stats(node_stats(logs), min_logs, quantile, limit, accuracy)
 
 
 def approx_noisy_nodes(
