@@ -35,17 +35,21 @@ SQL_IS_ERROR = (
 #: 12 January in any year.
 SQL_ON_DAY = "month_name = 'Jan' AND day_of_month = 12"
 
-#: syslog_lines parsed into the eleven columns (NULL rows for rejected lines), with the raw value.
-SQL_PARSED_LINES = rf"""
+def sql_parsed(source: str = "syslog_lines", keep: str = "value") -> str:
+    """A ``WITH`` prefix defining ``parsed``: ``source`` lines parsed into the eleven columns.
+
+    Rejected lines give NULL columns. ``keep`` lists source columns carried along.
+    """
+    return rf"""
 WITH src AS (
-  SELECT value,
+  SELECT {keep},
          coalesce(regexp_matches(value, '^-({SQL_WS}+{SQL_TOKEN}+){{7}}{SQL_WS}+{SQL_TOKEN}+:{SQL_WS}+.+$'), false) AS ok,
          regexp_extract(value,
            '^-{SQL_WS}+({SQL_TOKEN}+){SQL_WS}+({SQL_TOKEN}+){SQL_WS}+({SQL_TOKEN}+){SQL_WS}+({SQL_TOKEN}+){SQL_WS}+({SQL_TOKEN}+){SQL_WS}+({SQL_TOKEN}+){SQL_WS}+({SQL_TOKEN}+){SQL_WS}+({SQL_TOKEN}+):{SQL_WS}+(.*)$',
            ['epoch', 'log_date', 'host', 'month_name', 'day', 'log_time', 'location', 'tag', 'rest']) AS p
-  FROM syslog_lines
+  FROM {source}
 ), parsed AS (
-  SELECT value,
+  SELECT {keep},
     CASE WHEN ok THEN '-' END AS label,
     CASE WHEN ok THEN p.epoch END AS epoch,
     CASE WHEN ok THEN p.log_date END AS log_date,
@@ -61,4 +65,8 @@ WITH src AS (
 )
 """
 
+
+#: syslog_lines parsed into the eleven columns (NULL rows for rejected lines), with the raw value.
+SQL_PARSED_LINES = sql_parsed()
+
 SQL_LOG_COLUMNS = "label, epoch, log_date, host, month_name, day_of_month, log_time, location, component, pid, content"

@@ -15,6 +15,7 @@ from logscope.functions.clock import clock_seconds
 from logscope.functions.parse import alert_category
 from logscope.functions.predicates import is_root_close, is_root_open, is_valid_row
 from logscope.plans import failures, hourly, nodes
+from logscope.plans.sql_fragments import SQL_HOUR, SQL_IS_ERROR, SQL_LOG_COLUMNS, SQL_WS, sql_parsed
 from logscope.sources.feed import parse_feed
 from logscope.streaming.sinks import changelog_sink
 
@@ -161,3 +162,51 @@ def start_changelog(df: DataFrame, path: str, checkpoint: str, trigger: dict | N
         .trigger(**(trigger or CATCH_UP))
         .start()
     )
+
+
+# --- reference SQL (DuckDB) for the final result over the whole feed -------------
+
+_FEED = sql_parsed("syslog_feed", "msg_id, arrived_at, value")
+_TIMED = f"""{_FEED}, timed AS (
+  SELECT *, CASE WHEN regexp_matches(epoch, '^[0-9]+$') THEN TRY_CAST(epoch AS BIGINT) END AS e
+  FROM parsed WHERE label IS NOT NULL
+)
+"""
+
+STREAM_CONVERT_LOGS_SQL = f"{_FEED} SELECT msg_id, arrived_at, {SQL_LOG_COLUMNS} FROM parsed"
+
+STREAM_LOG_COUNT_BY_HOUR_SQL = f"""{_FEED}
+SELECT {SQL_HOUR} AS hour_of_day, count(*) AS activity_count FROM parsed WHERE label IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_FAILURES_BY_COMPONENT_SQL = f"""{_FEED}
+SELECT component, count(*) AS failure_count FROM parsed
+WHERE label IS NOT NULL AND content LIKE '%failed%' GROUP BY component
+"""
+
+STREAM_ALERT_COUNTS_SQL = f"""
+SELECT regexp_extract(value, '^([A-Z][A-Z0-9_]*){SQL_WS}', 1) AS category, count(*) AS line_count
+FROM syslog_feed WHERE category <> '' GROUP BY category
+"""
+
+STREAM_EVENT_TIME_COUNTS_SQL = f"""{_TIMED}
+SELECT to_timestamp((e // 3600) * 3600) AS window_start, to_timestamp((e // 3600) * 3600 + 3600) AS window_end,
+       location, count(*) AS line_count
+FROM timed WHERE e IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_LATE_LINES_SQL = f"""{_TIMED}
+SELECT msg_id, location, to_timestamp(e) AS event_time, arrived_at,
+       (epoch_us(arrived_at) - e * 1000000) // 1000000 AS delay_s
+FROM timed WHERE e IS NOT NULL AND epoch_us(arrived_at) - e * 1000000 > 3600000000
+"""
+
+STREAM_NOISY_NODES_SQL = f"""{_FEED}, stats AS (
+  SELECT location, count(*) AS total_logs,
+         count(*) FILTER (WHERE {SQL_IS_ERROR}) AS error_count,
+         count(*) FILTER (WHERE coalesce(component LIKE '%cron%', false)) AS cron_jobs
+  FROM parsed WHERE label IS NOT NULL GROUP BY location
+), kept AS (SELECT * FROM stats WHERE total_logs > 300)
+SELECT * FROM kept WHERE total_logs > (SELECT quantile_cont(total_logs, 0.95) FROM kept)
+ORDER BY total_logs DESC, location COLLATE "C" LIMIT 10
+"""
