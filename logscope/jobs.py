@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logscope.functions.predicates import on_day
 from logscope.paths import new_work_dir, table_path
-from logscope.plans import failures, hourly, nodes, quality, roots, sessions
+from logscope.plans import failures, hourly, learning, nodes, quality, roots, sessions, templates
 from logscope.sources.feed import read_feed
 from logscope.sources.logs import convert_logs as _convert, logs_in_date_range as _range
 from logscope.sources.logs import read_logs, write_logs
@@ -331,3 +331,30 @@ def stream_root_session_durations(spark: SparkSession, dataset: str) -> DataFram
     return _run_files(
         spark, "stream_root_session_durations", streaming.session_durations(_feed_stream(spark, dataset))
     )
+
+
+# --- templates ----------------------------------------------------------------
+
+
+def message_templates(spark: SparkSession, dataset: str) -> DataFrame:
+    return templates.message_templates(logs(spark, dataset))
+
+
+def message_template_clusters(spark: SparkSession, dataset: str) -> DataFrame:
+    return templates.message_template_clusters(logs(spark, dataset))
+
+
+# --- learned views --------------------------------------------------------------
+
+
+def alert_line_classifier(spark: SparkSession, dataset: str) -> DataFrame:
+    """Train the alert-line model on ``syslog_lines`` and score every feed message."""
+    return learning.alert_line_classifier(lines(spark, dataset), feed(spark, dataset))
+
+
+def node_activity_clusters(spark: SparkSession, dataset: str) -> DataFrame:
+    return learning.node_activity_clusters(logs(spark, dataset))
+
+
+def node_hour_anomalies(spark: SparkSession, dataset: str) -> DataFrame:
+    return learning.node_hour_anomalies(logs(spark, dataset))
