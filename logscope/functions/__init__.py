@@ -12,7 +12,7 @@ from logscope.functions.clock import (
     local_timestamp,
     naive_epoch_seconds,
 )
-from logscope.functions.parse import alert_category, is_accepted, parsed_columns
+from logscope.functions.parse import alert_category, is_accepted, parse_frame
 from logscope.functions.predicates import (
     is_cron,
     is_cron_component,
@@ -41,5 +41,5 @@ __all__ = [
     "local_timestamp",
     "naive_epoch_seconds",
     "on_day",
-    "parsed_columns",
+    "parse_frame",
 ]

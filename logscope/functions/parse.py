@@ -26,7 +26,9 @@ in the JVM inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode white space as Python's str regex ``\s`` sees it: Java's (?U)\s plus
@@ -53,26 +55,42 @@ def is_accepted(value: Column | str = "value") -> Column:
     return F.coalesce(_col(value).rlike(ACCEPT_PATTERN), F.lit(False))
 
 
-def parsed_columns(value: Column | str = "value") -> list[Column]:
-    """The eleven log-table columns parsed from a raw line column, in stored order.
+def parse_frame(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """``df``'s ``keep`` columns followed by the eleven log columns parsed from ``value``.
 
-    Rejected lines give NULL in every column. The split runs once per row: the
-    caller should select the returned columns in one projection.
+    Rejected lines give NULL in every log column. Parsing runs in three
+    projections (shape test and split; tag; fields) so the optimizer keeps
+    each expensive step as its own column and evaluates it once per line
+    instead of once per output field.
     """
-    v = _col(value)
-    ok = is_accepted(v)
-    parts = F.when(ok, F.split(v, SPLIT_PATTERN, 10))
+    v = F.col(value)
+    staged = df.select(
+        *keep,
+        v.alias("_line"),
+        is_accepted(v).alias("_ok"),
+        F.split(v, SPLIT_PATTERN, 10).alias("_parts"),
+    )
+    ok = F.col("_ok")
 
     def token(i: int) -> Column:
-        return F.get(parts, i)
+        return F.when(ok, F.get(F.col("_parts"), i))
 
     tag_token = token(8)
-    tag = tag_token.substr(F.lit(1), F.length(tag_token) - 1)
+    with_tag = staged.select(
+        *keep,
+        "_line",
+        "_ok",
+        "_parts",
+        tag_token.substr(F.lit(1), F.length(tag_token) - 1).alias("_tag"),
+    )
+    with_pid = with_tag.select(
+        *keep, "_line", "_ok", "_parts", "_tag", F.regexp_extract("_tag", PID_PATTERN, 1).alias("_pid")
+    )
     rest = token(9)
-    content = F.when(F.length(rest) > 0, rest).otherwise(F.substring(v, -1, 1))
     day = token(5)
-    pid_text = F.regexp_extract(tag, PID_PATTERN, 1)
-    return [
+    pid_text = F.col("_pid")
+    return with_pid.select(
+        *keep,
         F.when(ok, F.lit("-")).alias("label"),
         token(1).alias("epoch"),
         token(2).alias("log_date"),
@@ -81,10 +99,10 @@ def parsed_columns(value: Column | str = "value") -> list[Column]:
         F.when(day.rlike(DIGITS_PATTERN), day.try_cast("int")).alias("day_of_month"),
         token(6).alias("log_time"),
         token(7).alias("location"),
-        F.regexp_replace(tag, PID_PATTERN, "").alias("component"),
+        F.regexp_replace("_tag", PID_PATTERN, "").alias("component"),
         F.when(pid_text != "", pid_text.try_cast("int")).alias("pid"),
-        F.when(ok, content).alias("content"),
-    ]
+        F.when(ok, F.when(F.length(rest) > 0, rest).otherwise(F.substring("_line", -1, 1))).alias("content"),
+    )
 
 
 def alert_category(value: Column | str = "value") -> Column:

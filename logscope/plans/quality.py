@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.clock import is_valid_clock, is_valid_date, naive_epoch_seconds
-from logscope.functions.parse import alert_category, is_accepted, is_labelled, parsed_columns, token_at
+from logscope.functions.parse import alert_category, is_accepted, is_labelled, parse_frame, token_at
 from logscope.functions.predicates import is_valid_row
 from logscope.plans.sql_fragments import SQL_LOG_COLUMNS, SQL_PARSED_LINES, SQL_TOKEN, SQL_WS
 from logscope.schema import LOG_COLUMNS
@@ -27,7 +27,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 def parse_quality_summary(raw: DataFrame) -> DataFrame:
     """One row: lines read, accepted, rejected, labelled (alert) lines, and accepted
     lines with a missing pid, day or valid clock. One pass over the input."""
-    parsed = raw.select("value", *parsed_columns("value"))
+    parsed = parse_frame(raw, "value", keep=["value"])
     ok = F.col("label").isNotNull()
     return parsed.agg(
         F.count(F.lit(1)).alias("total_lines"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.functions.parse import parsed_columns
+from logscope.functions.parse import parse_frame
 from logscope.schema import FEED_SCHEMA, LOG_COLUMNS, MERGED_SCHEMA
 
 
@@ -16,7 +16,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Feed messages parsed like log lines: msg_id, arrived_at and the eleven log columns."""
-    return feed.select("msg_id", "arrived_at", *parsed_columns("value"))
+    return parse_frame(feed, "value", keep=["msg_id", "arrived_at"])
 
 
 def merge_feed_into_logs(spark: SparkSession, feed: DataFrame, table: str) -> int:
@@ -35,7 +35,7 @@ def merge_feed_into_logs(spark: SparkSession, feed: DataFrame, table: str) -> in
         spark.read.schema(MERGED_SCHEMA).parquet(table).select("msg_id").filter(F.col("msg_id").isNotNull())
     )
     fresh = feed.join(merged_ids, "msg_id", "left_anti")
-    rows = fresh.select(*parsed_columns("value"), "msg_id").select(*LOG_COLUMNS, "msg_id")
+    rows = parse_frame(fresh, "value", keep=["msg_id"]).select(*LOG_COLUMNS, "msg_id")
     # Materialise the new rows once: they are counted and written from the same files.
     staged = rows.checkpoint(eager=True)
     n = staged.count()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.functions.parse import parsed_columns
+from logscope.functions.parse import parse_frame
 from logscope.plans.sql_fragments import SQL_LOG_COLUMNS, SQL_PARSED_LINES
 from logscope.schema import LOG_COLUMNS, LOG_SCHEMA
 
@@ -19,7 +19,7 @@ def parse_logs(raw: DataFrame, value: str = "value") -> DataFrame:
 
     Rejected lines become all-NULL rows. Other columns of ``raw`` are dropped.
     """
-    return raw.select(*parsed_columns(F.col(value)))
+    return parse_frame(raw, value)
 
 
 def write_logs(df: DataFrame, path: str, by_date: bool = False) -> None:
