@@ -13,7 +13,7 @@ def _quantile(measure: str, q: float, accuracy: int | None) -> Column:
         # Exact, linearly interpolated. The aggregation buffer is a map of
         # distinct value -> count, merged from partial aggregates.
         return F.percentile(F.col(measure), F.lit(q))
-    return F.percentile_approx(F.col(measure), F.lit(q), F.lit(accuracy)).cast("double")
+    return F.percentile_approx(F.col(measure), F.lit(q), F.lit(accuracy))
 
 
 def quantile_threshold(df: DataFrame, measure: str, q: float, accuracy: int | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def quantile_threshold(df: DataFrame, measure: str, q: float, accuracy: int | No
 
     The threshold is NULL on empty input.
     """
-    return df.agg(F.count(F.lit(1)).alias("n"), _quantile(measure, q, accuracy).alias("threshold"))
+    return df.agg(F.count(F.lit(1)).alias("n"), _quantile(measure, q, accuracy).cast("double").alias("threshold"))
 
 
 def above_quantile(
@@ -45,7 +45,7 @@ def above_quantile(
     """
     w = Window.partitionBy(*partition_by)
     return (
-        df.withColumn("_threshold", _quantile(measure, q, accuracy).over(w))
+        df.withColumn("_threshold", _quantile(measure, q, accuracy).over(w).cast("double"))
         .filter(F.col(measure) > F.col("_threshold"))
         .drop("_threshold")
     )
