@@ -32,7 +32,7 @@ def alert_label(value: str = "value"):
     return F.when(alert_category(value).isNotNull(), 1.0).otherwise(0.0)
 
 
-def alert_pipeline(features: int = 1 << 14, reg: float = 1e-4, max_iter: int = 30) -> Pipeline:
+def alert_pipeline(features: int = 1 << 14, reg: float = 1e-4, max_iter: int = 20) -> Pipeline:
     """Word and word-pair counts hashed into a fixed-size vector, then logistic regression.
 
     Class weights balance the rare alert lines against the rest.
