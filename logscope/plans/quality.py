@@ -60,28 +60,26 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
 
 
 def log_table_profile(logs: DataFrame) -> DataFrame:
-    """Per column: rows, NULL rows and distinct non-NULL values.
+    """Per column: rows, NULL rows and distinct non-NULL values (text compared exactly).
 
-    The table is unpivoted to (column, value-as-text) and counted per pair
-    first (partial aggregation folds repeats map-side), then per column. One
-    scan serves all eleven columns.
+    One small aggregate per column, unioned: each reads only its own column
+    from the columnar files, and its exact distinct count is planned as a
+    group-by on the column's values (partially aggregated before the shuffle)
+    followed by a count, so no row is ever expanded eleven-fold.
     """
-    cells = logs.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("cell"))
-                    for c in LOG_COLUMNS
-                ]
-            )
-        ).alias("kv")
-    ).select("kv.column_name", "kv.cell")
-    per_value = cells.groupBy("column_name", "cell").agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.groupBy("column_name").agg(
-        F.sum("_n").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("cell").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_count"),
-        F.count("cell").alias("distinct_count"),
-    )
+    per_column = [
+        logs.agg(
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            (F.count(F.lit(1)) - F.count(c)).alias("null_count"),
+            F.countDistinct(F.col(c).cast("string")).alias("distinct_count"),
+        )
+        for c in LOG_COLUMNS
+    ]
+    profile = per_column[0]
+    for part in per_column[1:]:
+        profile = profile.unionByName(part)
+    return profile
 
 
 def date_field_mismatches(logs: DataFrame) -> DataFrame:
