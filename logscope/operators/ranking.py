@@ -21,9 +21,9 @@ def top_ties(df: DataFrame, group_keys: Sequence[str], measure: str) -> DataFram
 
 
 def top_k(df: DataFrame, measure: str, key: str, k: int = 10) -> DataFrame:
-    """The ``k`` rows with the largest ``measure``, ties broken by ``key`` ascending.
+    """The ``k`` rows with the largest ``measure``, ties broken by ``key`` ascending (NULL last).
 
     Planned as ``TakeOrderedAndProject``: each task keeps its own top ``k`` and
     only those reach the final merge.
     """
-    return df.orderBy(F.col(measure).desc(), F.col(key).asc()).limit(k)
+    return df.orderBy(F.col(measure).desc(), F.col(key).asc_nulls_last()).limit(k)

@@ -102,7 +102,7 @@ def noisy_nodes_by_day(
     """Noisy nodes computed separately for every log_date, first ``limit`` per date."""
     kept = node_stats_by_day(logs).filter(F.col("total_logs") > min_logs)
     noisy = above_quantile(kept, "total_logs", quantile, partition_by=["log_date"])
-    w = Window.partitionBy("log_date").orderBy(F.col("total_logs").desc(), F.col("location").asc())
+    w = Window.partitionBy("log_date").orderBy(F.col("total_logs").desc(), F.col("location").asc_nulls_last())
     return noisy.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= limit).drop("_n")
 
 

@@ -56,19 +56,23 @@ def convert_logs(raw: DataFrame, path: str, by_date: bool = False) -> bool:
 
 
 def check_log_schema(spark: SparkSession, path: str) -> None:
-    """Fail when any stored file lacks a log column or stores it with another type.
+    """Fail when the stored files lack a log column or store one with another type.
 
-    Footers of every file are merged (Spark reads them with a distributed job
-    when there are many), so a single stray file is caught; extra columns are
-    allowed.
+    Footers of every data file are merged (Spark reads them with a distributed
+    job when there are many), so a single stray file is caught; extra columns
+    are allowed. A column absent from the files is accepted only as a folder
+    partition column (``log_date`` of a table laid out by date), which is read
+    as a string.
     """
-    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-    found = {f.name: f.dataType for f in stored.fields}
-    problems = []
+    files = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(path)
+    found = {f.name: f.dataType for f in files.schema.fields}
+    absent = [f.name for f in LOG_SCHEMA.fields if f.name not in found]
+    if absent:
+        partitioned = set(spark.read.parquet(path).columns) - set(found)
+        absent = [name for name in absent if name not in partitioned]
+    problems = [f"missing column {name}" for name in absent]
     for field in LOG_SCHEMA.fields:
-        if field.name not in found:
-            problems.append(f"missing column {field.name}")
-        elif found[field.name] != field.dataType:
+        if field.name in found and found[field.name] != field.dataType:
             problems.append(
                 f"column {field.name} is {found[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"

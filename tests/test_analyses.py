@@ -128,3 +128,9 @@ def test_noisy_nodes_empty_cases(spark):
 def test_node_stats_zero_counts(spark):
     df = log_df(spark, _node("quiet", 3))
     assert rows(nodes.node_stats(df)) == [("quiet", 3, 0, 0)]
+
+
+def test_top_k_puts_null_keys_last(spark):
+    data = [{"component": c, "content": "failed"} for c in [None, "b", "a"]]
+    out = rows(failures.top_failing_components(log_df(spark, data), k=3))
+    assert out == [("a", 1), ("b", 1), (None, 1)]
