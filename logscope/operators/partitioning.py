@@ -1,0 +1,20 @@
+"""Parallelism for CPU-heavy per-line work over small or unsplittable inputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, target: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``target`` partitions when it has fewer.
+
+    Meant before expensive per-row steps (line parsing, text features): an
+    input of one small file is a single task, and spreading it lets every
+    core work. Large inputs already have at least as many splits as the
+    cluster has cores and are returned unchanged, with no extra shuffle.
+    ``target`` defaults to the cluster's default parallelism.
+    """
+    want = target or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logscope.functions.clock import hour_of, is_valid_date
 from logscope.functions.parse import SPACE, TOKEN, alert_category
 from logscope.functions.predicates import is_valid_row
+from logscope.operators.partitioning import spread
 
 # --- alert lines ------------------------------------------------------------------
 
@@ -32,7 +33,7 @@ def alert_label(value: str = "value"):
     return F.when(alert_category(value).isNotNull(), 1.0).otherwise(0.0)
 
 
-def alert_pipeline(features: int = 1 << 14, reg: float = 1e-4, max_iter: int = 20) -> Pipeline:
+def alert_pipeline(features: int = 1 << 12, reg: float = 1e-4, max_iter: int = 15) -> Pipeline:
     """Word and word-pair counts hashed into a fixed-size vector, then logistic regression.
 
     Class weights balance the rare alert lines against the rest.
@@ -56,7 +57,7 @@ def train_alert_classifier(lines: DataFrame, **params):
 
     The label token itself is removed from the text the model sees.
     """
-    data = lines.select(line_text_without_label().alias("text"), alert_label().alias("label"))
+    data = spread(lines).select(line_text_without_label().alias("text"), alert_label().alias("label"))
     positives = data.agg(F.avg("label")).first()[0] or 0.0
     pos_w = 0.5 / positives if positives else 1.0
     neg_w = 0.5 / (1.0 - positives) if positives < 1.0 else 1.0
@@ -66,7 +67,7 @@ def train_alert_classifier(lines: DataFrame, **params):
 
 def score_alerts(model, feed: DataFrame) -> DataFrame:
     """Per feed message: msg_id, alert probability ``score`` and ``is_alert`` (score >= 0.5)."""
-    scored = model.transform(feed.select("msg_id", line_text_without_label().alias("text")))
+    scored = model.transform(spread(feed).select("msg_id", line_text_without_label().alias("text")))
     score = vector_to_array("probability")[1]
     return scored.select(
         "msg_id", score.alias("score"), F.when(score >= 0.5, 1).otherwise(0).cast("int").alias("is_alert")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.functions.parse import parse_frame
+from logscope.operators.partitioning import spread
 from logscope.plans.sql_fragments import SQL_LOG_COLUMNS, SQL_PARSED_LINES
 from logscope.schema import LOG_COLUMNS, LOG_SCHEMA
 
@@ -51,7 +52,7 @@ def convert_logs(raw: DataFrame, path: str, by_date: bool = False) -> bool:
     """
     if raw.isEmpty():
         return False
-    write_logs(parse_logs(raw), path, by_date=by_date)
+    write_logs(parse_logs(spread(raw)), path, by_date=by_date)
     return True
 
 
