@@ -141,7 +141,7 @@ def node_hour_anomalies(logs: DataFrame, z: float = 3.0, min_hours: int = 24) ->
     A node's normal volume is the mean and standard deviation of its lines per
     (date, hour) over the date-hours in which it logged; a node-hour is flagged
     when its count exceeds mean + ``z`` standard deviations. Nodes with fewer
-    than ``min_hours`` logged hours have no baseline and are not judged.
+    than ``min_hours`` logged hours have no baseline and are not scored.
     Counts are per (node, date, hour), then per node: two aggregations, each
     bounded by the number of node-hours.
     """

@@ -1,4 +1,7 @@
-"""Hand-worked cases for the analyses: definitions, ties, boundaries and NULL rows."""
+"""Hand-worked cases for the analyses: definitions, ties, boundaries and NULL rows.
+
+The log rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Line grammar: accepted shapes, field extraction and rejected lines."""
+"""Line grammar: accepted shapes, field extraction and rejected lines.
+
+All log lines here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Root session pairing: all-pairs semantics, nearest-close pairing against brute force."""
+"""Root session pairing: all-pairs semantics, nearest-close pairing against brute force.
+
+Session events here (hosts, pids, times) are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -59,7 +62,7 @@ def _secs(t):
 
 
 def brute_nearest(events):
-    """Reference: each open in clock order takes the earliest untaken close at or after it."""
+    """Brute force: each open in clock order takes the earliest untaken close at or after it."""
     out = []
     keys = {(e["host"], e["pid"], e["location"], e["log_date"]) for e in events}
     for key in keys:

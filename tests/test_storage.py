@@ -1,4 +1,7 @@
-"""Conversion, validated reads, date layout and the idempotent feed merge."""
+"""Conversion, validated reads, date layout and the idempotent feed merge.
+
+The log lines and feed messages here are made up for the tests.
+"""
 
 from __future__ import annotations
 
