@@ -4,7 +4,8 @@ The hour comes from the node's wall clock ``log_time`` (never from the UTC
 epoch); a line whose clock is not a valid ``hh:mm:ss`` falls in the NULL hour,
 which is kept as a group of its own. Two-level averages count per (date, hour)
 first; both levels are hash aggregates with map-side partial aggregation, so a
-busy day or node never concentrates raw rows in one task.
+busy day or node never concentrates raw rows in one task. Hour-of-day reports
+come back sorted by hour (NULL hour last); they have at most 25 rows.
 """
 
 from __future__ import annotations
@@ -38,7 +39,12 @@ def cron_avg_by_hour(logs: DataFrame) -> DataFrame:
 
     Date-hours without cron lines are not counted as zeros.
     """
-    return cron_count_by_day_hour(logs).groupBy(HOUR).agg(F.avg("cron_count").alias("avg_cron_count"))
+    return (
+        cron_count_by_day_hour(logs)
+        .groupBy(HOUR)
+        .agg(F.avg("cron_count").alias("avg_cron_count"))
+        .orderBy(F.col(HOUR).asc_nulls_last())
+    )
 
 
 def log_count_by_day_hour(logs: DataFrame) -> DataFrame:
@@ -52,12 +58,22 @@ def log_count_by_day_hour(logs: DataFrame) -> DataFrame:
 
 def log_avg_by_hour(logs: DataFrame) -> DataFrame:
     """Mean log lines per hour of day over the dates with lines in that hour."""
-    return log_count_by_day_hour(logs).groupBy(HOUR).agg(F.avg("line_count").alias("avg_log_count"))
+    return (
+        log_count_by_day_hour(logs)
+        .groupBy(HOUR)
+        .agg(F.avg("line_count").alias("avg_log_count"))
+        .orderBy(F.col(HOUR).asc_nulls_last())
+    )
+
+
+def hour_counts(logs: DataFrame) -> DataFrame:
+    """Log lines per hour of day, unordered; also runs as a streaming aggregate."""
+    return _valid(logs).groupBy(hour_of("log_time").alias(HOUR)).agg(F.count(F.lit(1)).alias("activity_count"))
 
 
 def log_count_by_hour(logs: DataFrame) -> DataFrame:
     """Log lines per hour of day over all dates; hours without lines are absent."""
-    return _valid(logs).groupBy(hour_of("log_time").alias(HOUR)).agg(F.count(F.lit(1)).alias("activity_count"))
+    return hour_counts(logs).orderBy(F.col(HOUR).asc_nulls_last())
 
 
 def error_lines_by_hour(logs: DataFrame) -> DataFrame:

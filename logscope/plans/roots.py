@@ -35,21 +35,25 @@ def root_opens_by_hour_host(logs: DataFrame) -> DataFrame:
 
 
 def top_root_hosts_by_hour(logs: DataFrame, dense: bool = False) -> DataFrame:
-    """Hosts with the most root opens in each hour of day, ties kept.
+    """Hosts with the most root opens in each hour of day, ties kept, sorted by hour then host.
 
     With ``dense`` every hour 0-23 appears: hours without opens get one row
     (hour, ``Aucun``, 0) and the NULL hour is dropped.
     """
     top = top_ties(root_opens_by_hour_host(logs), [HOUR], "session_count")
     if dense:
-        return fill_hours(top, {"host": NO_HOST, "session_count": 0})
-    return top
+        top = fill_hours(top, {"host": NO_HOST, "session_count": 0})
+    return top.orderBy(F.col(HOUR).asc_nulls_last(), F.col("host").asc_nulls_last())
 
 
 def tied_hosts_by_hour(logs: DataFrame) -> DataFrame:
     """Per hour 0-23 with root opens, the leading hosts sorted and joined by newlines."""
-    top = top_root_hosts_by_hour(logs).filter(F.col(HOUR).between(0, 23))
-    return top.groupBy(HOUR).agg(F.array_join(F.sort_array(F.collect_list("host")), "\n").alias("hosts"))
+    top = top_ties(root_opens_by_hour_host(logs), [HOUR], "session_count").filter(F.col(HOUR).between(0, 23))
+    return (
+        top.groupBy(HOUR)
+        .agg(F.array_join(F.sort_array(F.collect_list("host")), "\n").alias("hosts"))
+        .orderBy(HOUR)
+    )
 
 
 def top_root_hosts_by_day_hour(logs: DataFrame) -> DataFrame:

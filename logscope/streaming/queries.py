@@ -42,7 +42,7 @@ def converted(feed: DataFrame) -> DataFrame:
 
 
 def log_count_by_hour_updates(feed: DataFrame) -> DataFrame:
-    return hourly.log_count_by_hour(parse_feed(feed))
+    return hourly.hour_counts(parse_feed(feed))
 
 
 def failures_by_component_updates(feed: DataFrame) -> DataFrame:

@@ -137,3 +137,14 @@ def test_top_k_puts_null_keys_last(spark):
     data = [{"component": c, "content": "failed"} for c in [None, "b", "a"]]
     out = rows(failures.top_failing_components(log_df(spark, data), k=3))
     assert out == [("a", 1), ("b", 1), (None, 1)]
+
+
+def test_hour_reports_are_sorted_by_hour(spark, sf001):
+    from logscope import jobs
+
+    for job in [jobs.cron_avg_by_hour, jobs.log_count_by_hour, jobs.log_avg_by_hour, jobs.tied_hosts_by_hour]:
+        hours = [r[0] for r in job(spark, sf001).collect()]
+        valid = [h for h in hours if h is not None]
+        assert valid == sorted(valid) and hours[: len(valid)] == valid
+    top = [(r.hour_of_day, r.host) for r in jobs.top_root_hosts_by_hour_dense(spark, sf001).collect()]
+    assert top == sorted(top)

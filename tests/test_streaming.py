@@ -35,13 +35,13 @@ def test_running_counts_survive_restart(spark, sf001, tmp_dir):
     updates = streaming.log_count_by_hour_updates(stream)
     streaming.start_changelog(updates, out, ckpt).awaitTermination()
     mid_result = _counter(read_latest(spark, out, ["hour_of_day"], updates.schema))
-    assert mid_result == _counter(hourly.log_count_by_hour(parse_feed(first)))
+    assert mid_result == _counter(hourly.hour_counts(parse_feed(first)))
     # Restart on the same checkpoint: the first file is not read again.
     second.coalesce(1).write.parquet(f"{src}/part2")
     streaming.start_changelog(streaming.log_count_by_hour_updates(feed_stream(spark, f"{src}/*")), out, ckpt).awaitTermination()
     streaming.start_changelog(streaming.log_count_by_hour_updates(feed_stream(spark, f"{src}/*")), out, ckpt).awaitTermination()
     final = _counter(read_latest(spark, out, ["hour_of_day"], updates.schema))
-    assert final == _counter(hourly.log_count_by_hour(parse_feed(feed)))
+    assert final == _counter(hourly.hour_counts(parse_feed(feed)))
 
 
 def test_converted_feed_has_each_message_once(spark, sf001, tmp_dir):
