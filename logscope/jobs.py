@@ -192,6 +192,10 @@ def approx_noisy_nodes(spark: SparkSession, dataset: str) -> DataFrame:
     return nodes.approx_noisy_nodes(logs(spark, dataset))
 
 
+def relay_traffic(spark: SparkSession, dataset: str) -> DataFrame:
+    return nodes.relay_traffic(logs(spark, dataset))
+
+
 def daily_log_volume(spark: SparkSession, dataset: str) -> DataFrame:
     return nodes.daily_log_volume(logs(spark, dataset))
 
@@ -227,6 +231,10 @@ def root_sessions_by_host(spark: SparkSession, dataset: str) -> DataFrame:
     return sessions.root_sessions_by_host(logs(spark, dataset))
 
 
+def root_sessions_by_day(spark: SparkSession, dataset: str) -> DataFrame:
+    return sessions.root_sessions_by_day(logs(spark, dataset))
+
+
 def root_sessions_nearest_close(spark: SparkSession, dataset: str) -> DataFrame:
     return sessions.root_sessions_nearest_close(logs(spark, dataset))
 

@@ -125,6 +125,24 @@ def node_first_last_seen(logs: DataFrame) -> DataFrame:
     )
 
 
+def relay_traffic(logs: DataFrame) -> DataFrame:
+    """Per log relay: lines it forwarded and distinct hosts it forwarded for.
+
+    A line is relayed when its location reads ``host/<relay>`` with a relay
+    name other than the host itself. Useful to see which relays carry whose
+    logs and to spot nodes that stopped logging directly.
+    """
+    parts = F.split(F.col("location"), "/", 2)
+    host_part, relay = F.get(parts, 0), F.get(parts, 1)
+    return (
+        logs.filter(is_valid_row())
+        .select("host", relay.alias("relay"), host_part.alias("_from"))
+        .filter(F.col("relay").isNotNull() & (F.col("relay") != F.col("_from")))
+        .groupBy("relay")
+        .agg(F.count(F.lit(1)).alias("line_count"), F.countDistinct("host").alias("host_count"))
+    )
+
+
 # --- reference SQL (DuckDB), restating each analysis for tests -----------------
 
 
@@ -184,3 +202,13 @@ WITH t AS (
 SELECT location, count(*) AS line_count, min(ts) AS first_seen, max(ts) AS last_seen
 FROM t GROUP BY location
 """
+
+RELAY_TRAFFIC_SQL = """
+WITH t AS (
+  SELECT host, split_part(location, '/', 1) AS src,
+         CASE WHEN strpos(location, '/') > 0 THEN substr(location, strpos(location, '/') + 1) END AS relay
+  FROM node_logs WHERE label IS NOT NULL
+)
+SELECT relay, count(*) AS line_count, count(DISTINCT host) AS host_count
+FROM t WHERE relay IS NOT NULL AND relay <> src GROUP BY relay
+"""
