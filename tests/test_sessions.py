@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from logscope.plans import sessions
 from tests.conftest import log_df
 
@@ -61,6 +63,11 @@ def _secs(t):
     return int(h) * 3600 + int(m) * 60 + int(s)
 
 
+def _valid(t):
+    h, m, sec = t.split(":")
+    return int(h) < 24 and int(m) < 60 and int(sec) < 60
+
+
 def brute_nearest(events):
     """Brute force: each open in clock order takes the earliest untaken close at or after it."""
     out = []
@@ -68,12 +75,12 @@ def brute_nearest(events):
     for key in keys:
         group = [e for e in events if (e["host"], e["pid"], e["location"], e["log_date"]) == key]
         opens = sorted((e for e in group if e["content"] == OPEN), key=lambda e: _secs(e["log_time"]))
-        closes = sorted(_secs(e["log_time"]) for e in group if e["content"] == CLOSE)
+        closes = sorted(_secs(e["log_time"]) for e in group if e["content"] == CLOSE and _valid(e["log_time"]))
         taken = [False] * len(closes)
         for o in opens:
             t = _secs(o["log_time"])
             match = None
-            if key[1] is not None:
+            if key[1] is not None and _valid(o["log_time"]):
                 for i, c in enumerate(closes):
                     if not taken[i] and c >= t:
                         taken[i], match = True, c
@@ -82,13 +89,15 @@ def brute_nearest(events):
     return sorted(out, key=str)
 
 
-def test_nearest_close_matches_brute_force(spark):
-    rng = random.Random(42)
+@pytest.mark.parametrize("seed,spread_s", [(42, 3), (7, 60), (11, 24)])
+def test_nearest_close_matches_brute_force(spark, seed, spread_s):
+    rng = random.Random(seed)
     events = []
     for _ in range(400):
-        kind = rng.choice(["open", "open", "close"])
+        kind = rng.choice(["open", "open", "close", "close"] if seed != 42 else ["open", "open", "close"])
         pid = rng.choice([1, 2, None])
-        t = f"{rng.randrange(3):02d}:{rng.randrange(2):02d}:{rng.randrange(3):02d}"
+        hour = rng.randrange(spread_s)
+        t = f"{hour:02d}:{rng.randrange(2):02d}:{rng.randrange(3):02d}" if hour < 24 else "24:00:00"
         events.append(ev(kind, t, pid=pid, host=rng.choice(["a", "b"])))
     got = sessions.root_sessions_nearest_close(log_df(spark, events)).collect()
     actual = sorted(
