@@ -80,34 +80,42 @@ def day_logs(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def cron_avg_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Mean cron lines per hour of day over the dates with cron lines in that hour."""
     return hourly.cron_avg_by_hour(logs(spark, dataset))
 
 
 def cron_count_by_day_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Cron lines per date and hour of day."""
     return hourly.cron_count_by_day_hour(logs(spark, dataset))
 
 
 def log_count_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Log lines per hour of day over all dates."""
     return hourly.log_count_by_hour(logs(spark, dataset))
 
 
 def log_count_by_hour_on_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """Log lines per hour of day on 12 January of any year."""
     return hourly.log_count_by_hour(_day_logs(spark, dataset))
 
 
 def log_avg_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Mean log lines per hour of day over the dates with lines in that hour."""
     return hourly.log_avg_by_hour(logs(spark, dataset))
 
 
 def log_count_by_day_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Log lines per date and hour of day."""
     return hourly.log_count_by_day_hour(logs(spark, dataset))
 
 
 def error_lines_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per hour of day: all lines, error lines and the error share."""
     return hourly.error_lines_by_hour(logs(spark, dataset))
 
 
 def approx_distinct_hosts_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Approximate distinct hosts logging in each hour of day."""
     return hourly.approx_distinct_hosts_by_hour(logs(spark, dataset))
 
 
@@ -115,26 +123,32 @@ def approx_distinct_hosts_by_hour(spark: SparkSession, dataset: str) -> DataFram
 
 
 def top_root_hosts_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Hosts opening the most root sessions in each hour of day, ties kept."""
     return roots.top_root_hosts_by_hour(logs(spark, dataset))
 
 
 def top_root_hosts_by_hour_dense(spark: SparkSession, dataset: str) -> DataFrame:
+    """Top root-session hosts for every hour 0-23, empty hours filled."""
     return roots.top_root_hosts_by_hour(logs(spark, dataset), dense=True)
 
 
 def top_root_hosts_on_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """Top root-session hosts for every hour of 12 January, empty hours filled."""
     return roots.top_root_hosts_by_hour(_day_logs(spark, dataset), dense=True)
 
 
 def tied_hosts_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per hour with root opens, the leading hosts joined into one label."""
     return roots.tied_hosts_by_hour(logs(spark, dataset))
 
 
 def root_opens_by_hour_host(spark: SparkSession, dataset: str) -> DataFrame:
+    """Root session opens per hour of day and host."""
     return roots.root_opens_by_hour_host(logs(spark, dataset))
 
 
 def top_root_hosts_by_day_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per date and hour, the hosts opening the most root sessions, ties kept."""
     return roots.top_root_hosts_by_day_hour(logs(spark, dataset))
 
 
@@ -142,22 +156,27 @@ def top_root_hosts_by_day_hour(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def top_failing_components(spark: SparkSession, dataset: str) -> DataFrame:
+    """The ten components with the most 'failed' lines."""
     return failures.top_failing_components(logs(spark, dataset))
 
 
 def top_failing_components_on_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """The ten components with the most 'failed' lines on 12 January."""
     return failures.top_failing_components(_day_logs(spark, dataset))
 
 
 def failure_count_by_component(spark: SparkSession, dataset: str) -> DataFrame:
+    """'failed' lines per component."""
     return failures.failure_count_by_component(logs(spark, dataset))
 
 
 def failures_by_component_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """'failed' lines per date and component."""
     return failures.failures_by_component_day(logs(spark, dataset))
 
 
 def component_failure_hosts(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per failing component: failure lines and distinct hosts and nodes reporting them."""
     return failures.component_failure_hosts(logs(spark, dataset))
 
 
@@ -165,42 +184,52 @@ def component_failure_hosts(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def node_stats(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per node: total, error and cron job lines."""
     return nodes.node_stats(logs(spark, dataset))
 
 
 def node_stats_by_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per date and node: total, error and cron job lines."""
     return nodes.node_stats_by_day(logs(spark, dataset))
 
 
 def noise_threshold(spark: SparkSession, dataset: str) -> DataFrame:
+    """Nodes above the 300-line floor and the 95th percentile of their line counts."""
     return nodes.noise_threshold(logs(spark, dataset))
 
 
 def noisy_nodes(spark: SparkSession, dataset: str) -> DataFrame:
+    """Nodes above the 95th percentile of volume among nodes with more than 300 lines."""
     return nodes.noisy_nodes(logs(spark, dataset))
 
 
 def noisy_nodes_on_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """Noisy nodes computed on the rows of 12 January only."""
     return nodes.noisy_nodes(_day_logs(spark, dataset))
 
 
 def noisy_nodes_by_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """Noisy nodes computed separately for every date."""
     return nodes.noisy_nodes_by_day(logs(spark, dataset))
 
 
 def approx_noisy_nodes(spark: SparkSession, dataset: str) -> DataFrame:
+    """Noisy nodes against an approximate 95th-percentile threshold."""
     return nodes.approx_noisy_nodes(logs(spark, dataset))
 
 
 def relay_traffic(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per log relay: lines forwarded and distinct hosts forwarded for."""
     return nodes.relay_traffic(logs(spark, dataset))
 
 
 def daily_log_volume(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per date: log lines and distinct hosts."""
     return nodes.daily_log_volume(logs(spark, dataset))
 
 
 def node_first_last_seen(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per node: lines and the first and last time it logged."""
     return nodes.node_first_last_seen(logs(spark, dataset))
 
 
@@ -208,38 +237,47 @@ def node_first_last_seen(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def root_session_events(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every root session open and close with its session keys and clock."""
     return sessions.root_session_events(logs(spark, dataset))
 
 
 def root_session_durations(spark: SparkSession, dataset: str) -> DataFrame:
+    """Root opens paired with every close of their session key, with durations."""
     return sessions.root_session_durations(logs(spark, dataset))
 
 
 def root_session_durations_on_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """Root session pairs and durations among the rows of 12 January."""
     return sessions.root_session_durations(_day_logs(spark, dataset))
 
 
 def unclosed_root_sessions(spark: SparkSession, dataset: str) -> DataFrame:
+    """Root session opens with no close of the same session key."""
     return sessions.unclosed_root_sessions(logs(spark, dataset))
 
 
 def long_root_sessions(spark: SparkSession, dataset: str) -> DataFrame:
+    """Root session pairs lasting more than an hour."""
     return sessions.long_root_sessions(logs(spark, dataset))
 
 
 def root_sessions_by_host(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per host: root opens, opens never closed, longest paired duration."""
     return sessions.root_sessions_by_host(logs(spark, dataset))
 
 
 def root_sessions_by_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per date and host: root opens, opens never closed, longest paired duration."""
     return sessions.root_sessions_by_day(logs(spark, dataset))
 
 
 def root_sessions_nearest_close(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each root open paired with the next untaken close at or after it."""
     return sessions.root_sessions_nearest_close(logs(spark, dataset))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per host: pairs and approximate median and 95th-percentile durations."""
     return sessions.approx_session_duration_quantiles(logs(spark, dataset))
 
 
@@ -247,34 +285,42 @@ def approx_session_duration_quantiles(spark: SparkSession, dataset: str) -> Data
 
 
 def rejected_lines(spark: SparkSession, dataset: str) -> DataFrame:
+    """Raw lines the conversion cannot parse."""
     return quality.rejected_lines(lines(spark, dataset))
 
 
 def parse_quality_summary(spark: SparkSession, dataset: str) -> DataFrame:
+    """One-row validation report of the raw log."""
     return quality.parse_quality_summary(lines(spark, dataset))
 
 
 def alert_counts_by_category(spark: SparkSession, dataset: str) -> DataFrame:
+    """Alert lines per category, with distinct hosts raising each."""
     return quality.alert_counts_by_category(lines(spark, dataset))
 
 
 def duplicate_lines(spark: SparkSession, dataset: str) -> DataFrame:
+    """Raw lines occurring more than once, with their occurrences."""
     return quality.duplicate_lines(lines(spark, dataset))
 
 
 def log_table_profile(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per column of the log table: rows, NULL rows and distinct values."""
     return quality.log_table_profile(logs(spark, dataset))
 
 
 def date_field_mismatches(spark: SparkSession, dataset: str) -> DataFrame:
+    """Rows whose collector date disagrees with the node's month and day."""
     return quality.date_field_mismatches(logs(spark, dataset))
 
 
 def clock_offsets_by_host(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per host, each distinct offset between epoch and local date-time."""
     return quality.clock_offsets_by_host(logs(spark, dataset))
 
 
 def feed_redeliveries(spark: SparkSession, dataset: str) -> DataFrame:
+    """Feed lines delivered more than once, with first and last arrival."""
     return quality.feed_redeliveries(feed(spark, dataset))
 
 
@@ -305,21 +351,25 @@ def stream_convert_logs(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def stream_log_count_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Running count of feed lines per hour of day."""
     updates = streaming.log_count_by_hour_updates(_feed_stream(spark, dataset))
     return _run_changelog(spark, "stream_log_count_by_hour", updates, ["hour_of_day"])
 
 
 def stream_failures_by_component(spark: SparkSession, dataset: str) -> DataFrame:
+    """Running count of 'failed' feed lines per component."""
     updates = streaming.failures_by_component_updates(_feed_stream(spark, dataset))
     return _run_changelog(spark, "stream_failures_by_component", updates, ["component"])
 
 
 def stream_alert_counts(spark: SparkSession, dataset: str) -> DataFrame:
+    """Running count of alert-tagged feed lines per category."""
     updates = streaming.alert_count_updates(_feed_stream(spark, dataset))
     return _run_changelog(spark, "stream_alert_counts", updates, ["category"])
 
 
 def stream_event_time_counts(spark: SparkSession, dataset: str) -> DataFrame:
+    """Feed lines per node in one-hour event-time windows, late lines included."""
     updates = streaming.event_time_count_updates(_feed_stream(spark, dataset))
     return _run_changelog(spark, "stream_event_time_counts", updates, ["window_start", "location"])
 
@@ -332,10 +382,12 @@ def stream_noisy_nodes(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def stream_late_lines(spark: SparkSession, dataset: str) -> DataFrame:
+    """Feed messages that arrived more than an hour after the time they carry."""
     return _run_files(spark, "stream_late_lines", streaming.late_lines(_feed_stream(spark, dataset)))
 
 
 def stream_root_session_durations(spark: SparkSession, dataset: str) -> DataFrame:
+    """Root opens and closes on the feed paired by a continuous join."""
     return _run_files(
         spark, "stream_root_session_durations", streaming.session_durations(_feed_stream(spark, dataset))
     )
@@ -345,10 +397,12 @@ def stream_root_session_durations(spark: SparkSession, dataset: str) -> DataFram
 
 
 def message_templates(spark: SparkSession, dataset: str) -> DataFrame:
+    """Lines and hosts per component and number-masked template."""
     return templates.message_templates(logs(spark, dataset))
 
 
 def message_template_clusters(spark: SparkSession, dataset: str) -> DataFrame:
+    """Templates mined by iteratively merging similar messages per component."""
     return templates.message_template_clusters(logs(spark, dataset))
 
 
@@ -361,8 +415,10 @@ def alert_line_classifier(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def node_activity_clusters(spark: SparkSession, dataset: str) -> DataFrame:
+    """Nodes clustered by the shape of their 24-hour activity profile."""
     return learning.node_activity_clusters(logs(spark, dataset))
 
 
 def node_hour_anomalies(spark: SparkSession, dataset: str) -> DataFrame:
+    """Node-hours whose line count is far above the node's normal hourly volume."""
     return learning.node_hour_anomalies(logs(spark, dataset))

@@ -7,15 +7,14 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from logscope.plans import failures, hourly
-from logscope.schema import FEED_SCHEMA
 from logscope.sources.feed import parse_feed, read_feed
 from logscope.streaming import queries as streaming
 from logscope.streaming.sinks import read_latest
 from logscope.streaming.sources import feed_stream
 
 
-def _split_feed(spark, sf001, src):
-    """Write the feed as two files, by msg_id halves, to drive two runs."""
+def _split_feed(spark, sf001):
+    """The feed and its two halves by msg_id, to drive two runs."""
     feed = read_feed(spark, f"{sf001}/syslog_feed.parquet")
     mid = feed.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY msg_id)")).first()[0]
     first = feed.filter(F.col("msg_id") <= mid)
@@ -29,7 +28,7 @@ def _counter(df):
 
 def test_running_counts_survive_restart(spark, sf001, tmp_dir):
     src, out, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
-    feed, first, second, _ = _split_feed(spark, sf001, src)
+    feed, first, second, _ = _split_feed(spark, sf001)
     first.coalesce(1).write.parquet(f"{src}/part1")
     stream = feed_stream(spark, f"{src}/*")
     updates = streaming.log_count_by_hour_updates(stream)
@@ -46,7 +45,7 @@ def test_running_counts_survive_restart(spark, sf001, tmp_dir):
 
 def test_converted_feed_has_each_message_once(spark, sf001, tmp_dir):
     src, out, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
-    feed, first, second, _ = _split_feed(spark, sf001, src)
+    feed, first, second, _ = _split_feed(spark, sf001)
     first.coalesce(1).write.parquet(f"{src}/part1")
     rows = streaming.converted(feed_stream(spark, f"{src}/*"))
     streaming.start_files(rows, out, ckpt).awaitTermination()
