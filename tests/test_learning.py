@@ -52,3 +52,26 @@ def test_node_hour_anomalies_flag_a_burst(spark):
     burst = [{"location": "n/n", "log_date": "2026.01.05", "log_time": "04:00:00"}] * 40
     out = learning.node_hour_anomalies(log_df(spark, base + burst)).collect()
     assert [(r.log_date, r.hour_of_day, r.line_count) for r in out] == [("2026.01.05", 4, 40)]
+
+
+def test_node_hour_anomalies_match_a_pandas_recomputation(spark, sf001):
+    from logscope.functions.clock import hour_of, is_valid_date
+
+    hourly = (
+        jobs.logs(spark, sf001)
+        .filter(F.col("label").isNotNull() & is_valid_date("log_date"))
+        .select("location", "log_date", hour_of("log_time").alias("h"))
+        .filter("h IS NOT NULL")
+        .groupBy("location", "log_date", "h")
+        .count()
+        .toPandas()
+    )
+    stats = hourly.groupby("location")["count"].agg(["size", "mean", "std"])
+    joined = hourly.join(stats, on="location")
+    joined = joined[(joined["size"] >= 24) & (joined["std"] > 0)]
+    flagged = joined[(joined["count"] - joined["mean"]) / joined["std"] > 3.0]
+    expected = sorted(zip(flagged["location"], flagged["log_date"], flagged["h"], flagged["count"]))
+    got = sorted(
+        (r.location, r.log_date, r.hour_of_day, r.line_count) for r in jobs.node_hour_anomalies(spark, sf001).collect()
+    )
+    assert got == expected and got
