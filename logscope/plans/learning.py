@@ -66,9 +66,14 @@ def train_alert_classifier(lines: DataFrame, **params):
 
 
 def score_alerts(model, feed: DataFrame) -> DataFrame:
-    """Per feed message: msg_id, alert probability ``score`` and ``is_alert`` (score >= 0.5)."""
+    """Per feed message: msg_id, alert probability ``score`` and ``is_alert`` (score >= 0.5).
+
+    Scores are rounded to six decimals: distributed training sums partial
+    gradients in task-completion order, which can move a probability in its
+    last bits between runs; rounding keeps repeated runs identical.
+    """
     scored = model.transform(spread(feed).select("msg_id", line_text_without_label().alias("text")))
-    score = vector_to_array("probability")[1]
+    score = F.round(vector_to_array("probability")[1], 6)
     return scored.select(
         "msg_id", score.alias("score"), F.when(score >= 0.5, 1).otherwise(0).cast("int").alias("is_alert")
     )

@@ -75,3 +75,9 @@ def test_node_hour_anomalies_match_a_pandas_recomputation(spark, sf001):
         (r.location, r.log_date, r.hour_of_day, r.line_count) for r in jobs.node_hour_anomalies(spark, sf001).collect()
     )
     assert got == expected and got
+
+
+def test_alert_classifier_is_repeatable(spark, data_dir):
+    first = {r.msg_id: (r.score, r.is_alert) for r in jobs.alert_line_classifier(spark, f"{data_dir}/sf0.001").collect()}
+    second = {r.msg_id: (r.score, r.is_alert) for r in jobs.alert_line_classifier(spark, f"{data_dir}/sf0.001").collect()}
+    assert first == second
