@@ -1,7 +1,8 @@
 """Column expressions: line grammar, clocks and the analyses' predicates.
 
-Everything here returns a :class:`pyspark.sql.Column` built from Spark's own
-functions, so it runs inside whole-stage code generation with no Python worker.
+Everything here is built from Spark's own functions (``parse_frame`` adds the
+parsed columns to a DataFrame, the rest return a :class:`pyspark.sql.Column`),
+so it runs inside whole-stage code generation with no Python worker.
 """
 
 from logscope.functions.clock import (
