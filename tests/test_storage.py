@@ -88,3 +88,20 @@ def test_merge_is_idempotent(spark, tmp_dir):
     merged = read_logs(spark, table)
     assert merged.count() == 5
     assert merged.filter(F.col("label").isNull()).count() == 1
+
+
+def test_convert_from_text_files(spark, tmp_dir):
+    from logscope.sources.raw import read_raw
+
+    src = f"{tmp_dir}/raw"
+    import os
+
+    os.makedirs(src)
+    with open(f"{src}/part-1.log", "w", encoding="utf-8") as fh:
+        fh.write(GOOD + "\n" + "HW_ECC " + GOOD[2:] + "\n\n" + DAY2 + "\r\n")
+    out = f"{tmp_dir}/logs"
+    assert convert_logs(read_raw(spark, src), out)
+    table = read_logs(spark, out)
+    assert table.count() == 4
+    parsed = sorted((r.log_date, r.component) for r in table.filter(F.col("label").isNotNull()).collect())
+    assert parsed == [("2026.01.12", "sshd"), ("2026.01.13", "kernel")]
