@@ -27,3 +27,14 @@ def top_k(df: DataFrame, measure: str, key: str, k: int = 10) -> DataFrame:
     only those reach the final merge.
     """
     return df.orderBy(F.col(measure).desc(), F.col(key).asc_nulls_last()).limit(k)
+
+
+def sort_small(df: DataFrame, *cols) -> DataFrame:
+    """Sort a small, bounded report (hours of a day, tied leaders) for presentation.
+
+    The final rows are moved to one partition and sorted there: unlike a
+    global ``orderBy`` this needs no sampling job to pick range boundaries,
+    and unlike ``coalesce(1)`` it keeps the upstream stage parallel. Only for
+    results bounded by a small key space, never for log rows.
+    """
+    return df.repartition(1).sortWithinPartitions(*cols)

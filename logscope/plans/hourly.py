@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.clock import hour_of
 from logscope.functions.predicates import is_cron, is_error, is_valid_row
+from logscope.operators.ranking import sort_small
 from logscope.plans.sql_fragments import SQL_HOUR, SQL_IS_ERROR, SQL_ON_DAY
 
 HOUR = "hour_of_day"
@@ -39,12 +40,8 @@ def cron_avg_by_hour(logs: DataFrame) -> DataFrame:
 
     Date-hours without cron lines are not counted as zeros.
     """
-    return (
-        cron_count_by_day_hour(logs)
-        .groupBy(HOUR)
-        .agg(F.avg("cron_count").alias("avg_cron_count"))
-        .orderBy(F.col(HOUR).asc_nulls_last())
-    )
+    averages = cron_count_by_day_hour(logs).groupBy(HOUR).agg(F.avg("cron_count").alias("avg_cron_count"))
+    return sort_small(averages, F.col(HOUR).asc_nulls_last())
 
 
 def log_count_by_day_hour(logs: DataFrame) -> DataFrame:
@@ -58,12 +55,8 @@ def log_count_by_day_hour(logs: DataFrame) -> DataFrame:
 
 def log_avg_by_hour(logs: DataFrame) -> DataFrame:
     """Mean log lines per hour of day over the dates with lines in that hour."""
-    return (
-        log_count_by_day_hour(logs)
-        .groupBy(HOUR)
-        .agg(F.avg("line_count").alias("avg_log_count"))
-        .orderBy(F.col(HOUR).asc_nulls_last())
-    )
+    averages = log_count_by_day_hour(logs).groupBy(HOUR).agg(F.avg("line_count").alias("avg_log_count"))
+    return sort_small(averages, F.col(HOUR).asc_nulls_last())
 
 
 def hour_counts(logs: DataFrame) -> DataFrame:
@@ -73,7 +66,7 @@ def hour_counts(logs: DataFrame) -> DataFrame:
 
 def log_count_by_hour(logs: DataFrame) -> DataFrame:
     """Log lines per hour of day over all dates; hours without lines are absent."""
-    return hour_counts(logs).orderBy(F.col(HOUR).asc_nulls_last())
+    return sort_small(hour_counts(logs), F.col(HOUR).asc_nulls_last())
 
 
 def error_lines_by_hour(logs: DataFrame) -> DataFrame:

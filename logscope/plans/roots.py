@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logscope.functions.clock import hour_of
 from logscope.functions.predicates import is_root_open, is_valid_row
 from logscope.operators.hours import fill_hours
-from logscope.operators.ranking import top_ties
+from logscope.operators.ranking import sort_small, top_ties
 from logscope.plans.sql_fragments import SQL_HOUR, SQL_ON_DAY
 
 HOUR = "hour_of_day"
@@ -43,17 +43,14 @@ def top_root_hosts_by_hour(logs: DataFrame, dense: bool = False) -> DataFrame:
     top = top_ties(root_opens_by_hour_host(logs), [HOUR], "session_count")
     if dense:
         top = fill_hours(top, {"host": NO_HOST, "session_count": 0})
-    return top.orderBy(F.col(HOUR).asc_nulls_last(), F.col("host").asc_nulls_last())
+    return sort_small(top, F.col(HOUR).asc_nulls_last(), F.col("host").asc_nulls_last())
 
 
 def tied_hosts_by_hour(logs: DataFrame) -> DataFrame:
     """Per hour 0-23 with root opens, the leading hosts sorted and joined by newlines."""
     top = top_ties(root_opens_by_hour_host(logs), [HOUR], "session_count").filter(F.col(HOUR).between(0, 23))
-    return (
-        top.groupBy(HOUR)
-        .agg(F.array_join(F.sort_array(F.collect_list("host")), "\n").alias("hosts"))
-        .orderBy(HOUR)
-    )
+    labels = top.groupBy(HOUR).agg(F.array_join(F.sort_array(F.collect_list("host")), "\n").alias("hosts"))
+    return sort_small(labels, HOUR)
 
 
 def top_root_hosts_by_day_hour(logs: DataFrame) -> DataFrame:
