@@ -83,14 +83,18 @@ def log_table_profile(logs: DataFrame) -> DataFrame:
 
 
 def date_field_mismatches(logs: DataFrame) -> DataFrame:
-    """Rows whose collector date disagrees with the node's month name or day of month."""
+    """Rows whose collector date disagrees with the node's month name or day of month.
+
+    Comparisons follow SQL: a NULL month name alone neither matches nor
+    mismatches, just as rows without a day of month are not considered.
+    """
     month_num = F.substring("log_date", 6, 2).cast("int")
     expected_month = F.get(F.array(*[F.lit(m) for m in MONTHS]), month_num - 1)
     expected_day = F.substring("log_date", 9, 2).cast("int")
     return (
         logs.filter(is_valid_row() & F.col("day_of_month").isNotNull())
         .filter(is_valid_date("log_date"))
-        .filter(~F.col("month_name").eqNullSafe(expected_month) | (F.col("day_of_month") != expected_day))
+        .filter((F.col("month_name") != expected_month) | (F.col("day_of_month") != expected_day))
         .groupBy("log_date", "month_name", "day_of_month")
         .agg(F.count(F.lit(1)).alias("line_count"))
     )
@@ -174,7 +178,7 @@ WITH t AS (
 )
 SELECT log_date, month_name, day_of_month, count(*) AS line_count FROM t
 WHERE d IS NOT NULL
-  AND (month_name IS DISTINCT FROM strftime(d, '%b') OR day_of_month <> day(d))
+  AND (month_name <> strftime(d, '%b') OR day_of_month <> day(d))
 GROUP BY ALL
 """
 
