@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.clock import hour_of, is_valid_date
@@ -147,8 +147,9 @@ def node_hour_anomalies(logs: DataFrame, z: float = 3.0, min_hours: int = 24) ->
     (date, hour) over the date-hours in which it logged; a node-hour is flagged
     when its count exceeds mean + ``z`` standard deviations. Nodes with fewer
     than ``min_hours`` logged hours have no baseline and are not scored.
-    Counts are per (node, date, hour), then per node: two aggregations, each
-    bounded by the number of node-hours.
+    Counts are per (node, date, hour); the baseline is a window per node over
+    those counts (one row per logged hour of the node), so the log table is
+    read once and no raw rows meet in one task.
     """
     hourly = (
         logs.filter(is_valid_row() & is_valid_date("log_date"))
@@ -157,13 +158,13 @@ def node_hour_anomalies(logs: DataFrame, z: float = 3.0, min_hours: int = 24) ->
         .groupBy("location", "log_date", "hour_of_day")
         .agg(F.count(F.lit(1)).alias("line_count"))
     )
-    baseline = hourly.groupBy("location").agg(
-        F.count(F.lit(1)).alias("_hours"),
-        F.avg("line_count").alias("expected"),
-        F.stddev_samp("line_count").alias("_sd"),
-    )
-    scored = hourly.join(baseline.filter(F.col("_hours") >= min_hours), "location").withColumn(
-        "z_score", F.when(F.col("_sd") > 0, (F.col("line_count") - F.col("expected")) / F.col("_sd"))
+    node = Window.partitionBy("location")
+    scored = (
+        hourly.withColumn("_hours", F.count(F.lit(1)).over(node))
+        .withColumn("expected", F.avg("line_count").over(node))
+        .withColumn("_sd", F.stddev_samp("line_count").over(node))
+        .filter(F.col("_hours") >= min_hours)
+        .withColumn("z_score", F.when(F.col("_sd") > 0, (F.col("line_count") - F.col("expected")) / F.col("_sd")))
     )
     return scored.filter(F.col("z_score") > z).select(
         "location", "log_date", "hour_of_day", "line_count", "expected", "z_score"
