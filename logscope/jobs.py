@@ -22,7 +22,7 @@ from logscope.streaming import queries as streaming
 from logscope.streaming.sinks import read_latest
 from logscope.streaming.sources import feed_stream
 
-#: The single day the original notebook looked at.
+#: The day of the single-day reports (12 January, any year).
 DAY_MONTH, DAY = "Jan", 12
 
 
