@@ -6,7 +6,6 @@ All log lines here are made up for the tests.
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from logscope.functions.parse import alert_category, is_labelled, token_at
 from logscope.sources.logs import parse_logs
