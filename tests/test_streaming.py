@@ -92,3 +92,16 @@ def test_stream_session_pairs_are_batch_pairs(spark, sf001, tmp_dir):
     )
     batch = Counter(tuple(r) for r in root_session_durations(parse_feed(feed)).collect())
     assert matched and not (matched - batch)
+
+
+def test_event_time_windows_with_a_watermark(spark, sf001, tmp_dir):
+    """With a watermark wider than any lateness in the feed, bounded windows agree with the batch answer."""
+    out, ckpt = f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    stream = feed_stream(spark, sf001, pattern="syslog_feed.parquet")
+    unbounded = streaming.event_time_count_updates(stream)
+    bounded = streaming.event_time_count_updates(stream, watermark="400 days")
+    streaming.start_changelog(bounded, out, ckpt).awaitTermination()
+    got = _counter(read_latest(spark, out, ["window_start", "location"], bounded.schema))
+    batch = _counter(streaming.event_time_count_updates(read_feed(spark, f"{sf001}/syslog_feed.parquet")))
+    assert got == batch
+    assert unbounded.schema == bounded.schema
