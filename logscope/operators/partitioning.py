@@ -14,7 +14,12 @@ def spread(df: DataFrame, target: int | None = None) -> DataFrame:
     cluster has cores and are returned unchanged, with no extra shuffle.
     ``target`` defaults to the cluster's default parallelism.
     """
-    want = target or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = target or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if have >= want:
         return df
     return df.repartition(want)
