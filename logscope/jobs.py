@@ -218,6 +218,11 @@ def approx_noisy_nodes(spark: SparkSession, dataset: str) -> DataFrame:
     return nodes.approx_noisy_nodes(logs(spark, dataset))
 
 
+def silent_nodes(spark: SparkSession, dataset: str) -> DataFrame:
+    """Nodes whose last line is more than a day older than the newest line of any node (UTC epoch)."""
+    return nodes.silent_nodes(logs(spark, dataset))
+
+
 def relay_traffic(spark: SparkSession, dataset: str) -> DataFrame:
     """Per log relay: lines forwarded and distinct hosts forwarded for."""
     return nodes.relay_traffic(logs(spark, dataset))

@@ -125,6 +125,32 @@ def node_first_last_seen(logs: DataFrame) -> DataFrame:
     )
 
 
+def silent_nodes(logs: DataFrame, min_hours: float = 24.0) -> DataFrame:
+    """Nodes whose last line is more than ``min_hours`` older than the newest line of any node.
+
+    Spots nodes that died or lost their log path. Times are the UTC instants
+    of the epoch field (the local date and clock can disagree by a day around
+    midnight); lines without an ASCII-digit epoch are not judged. The newest
+    instant is a window over the per-node table (one row per node).
+    """
+    epoch = F.when(F.col("epoch").rlike(r"^[0-9]+\z"), F.col("epoch").try_cast("long"))
+    seen = (
+        logs.filter(is_valid_row())
+        .groupBy("location")
+        .agg(F.max(epoch).alias("_last"))
+        .filter(F.col("_last").isNotNull())
+    )
+    latest = F.max("_last").over(Window.partitionBy())
+    return (
+        seen.select(
+            "location",
+            F.timestamp_seconds("_last").alias("last_seen"),
+            ((latest - F.col("_last")) / 3600.0).alias("silent_hours"),
+        )
+        .filter(F.col("silent_hours") > min_hours)
+    )
+
+
 def relay_traffic(logs: DataFrame) -> DataFrame:
     """Per log relay: lines it forwarded and distinct hosts it forwarded for.
 
@@ -212,3 +238,12 @@ WITH t AS (
 SELECT relay, count(*) AS line_count, count(DISTINCT host) AS host_count
 FROM t WHERE relay IS NOT NULL AND relay <> src GROUP BY relay
 """
+
+SILENT_NODES_SQL = """
+WITH seen AS (
+  SELECT location, max(CASE WHEN regexp_matches(epoch, '^[0-9]+$') THEN TRY_CAST(epoch AS BIGINT) END) AS e
+  FROM node_logs WHERE label IS NOT NULL GROUP BY location
+), valid AS (SELECT * FROM seen WHERE e IS NOT NULL)
+SELECT location, to_timestamp(e) AS last_seen, ((SELECT max(e) FROM valid) - e) / 3600.0 AS silent_hours
+FROM valid WHERE ((SELECT max(e) FROM valid) - e) / 3600.0 > 24.0
+"""
