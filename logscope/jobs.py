@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logscope.functions.predicates import on_day
 from logscope.paths import new_work_dir, table_path
-from logscope.plans import failures, hourly, learning, nodes, quality, roots, sessions, templates
+from logscope.plans import access, failures, hourly, learning, nodes, quality, roots, sessions, templates
 from logscope.sources.feed import read_feed
 from logscope.sources.logs import convert_logs as _convert, logs_in_date_range as _range
 from logscope.sources.logs import read_logs, write_logs
@@ -286,6 +286,11 @@ def approx_session_duration_quantiles(spark: SparkSession, dataset: str) -> Data
     return sessions.approx_session_duration_quantiles(logs(spark, dataset))
 
 
+def ssh_auth_by_user(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per SSH user: accepted logins, failed authentications, distinct sources and hosts."""
+    return access.ssh_auth_by_user(logs(spark, dataset))
+
+
 # --- quality ------------------------------------------------------------------
 
 
