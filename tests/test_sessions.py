@@ -172,3 +172,29 @@ def _brute_with_text(events):
             if not _valid_text(o["log_time"]):
                 out.append((key, o["log_time"], None, None))
     return out
+
+
+def test_nearest_close_on_one_hot_key(spark):
+    """A single session key holding every event, many per second, still pairs exactly."""
+    import bisect
+
+    rng = random.Random(5)
+    seconds = [rng.randrange(600) for _ in range(20000)]
+    kinds = [rng.random() < 0.5 for _ in seconds]
+    rows = [
+        ev("open" if is_open else "close", f"{s // 3600:02d}:{(s // 60) % 60:02d}:{s % 60:02d}")
+        for s, is_open in zip(seconds, kinds)
+    ]
+    got = sessions.root_sessions_nearest_close(log_df(spark, rows)).collect()
+    # Literal greedy pairing: opens in clock order take the earliest untaken close at or after them.
+    closes = sorted(s for s, is_open in zip(seconds, kinds) if not is_open)
+    expected = []
+    for t in sorted(s for s, is_open in zip(seconds, kinds) if is_open):
+        i = bisect.bisect_left(closes, t)
+        if i < len(closes):
+            expected.append((t, closes.pop(i) - t))
+        else:
+            expected.append((t, None))
+    actual = sorted(((_secs(r.login_time), r.duration_s) for r in got), key=lambda x: (x[0], x[1] is None, x[1] or 0))
+    expected.sort(key=lambda x: (x[0], x[1] is None, x[1] or 0))
+    assert actual == expected
