@@ -337,8 +337,21 @@ def feed_redeliveries(spark: SparkSession, dataset: str) -> DataFrame:
 # --- streaming over the feed ----------------------------------------------------
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A child session for streaming queries, sharing the cluster but not the settings.
+
+    A stateful query keeps one state-store partition per shuffle partition,
+    fixed at its first start; the child session sizes that to the cluster's
+    parallelism instead of the shuffle default meant for batch joins, without
+    touching the caller's session.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    return session
+
+
 def _feed_stream(spark: SparkSession, dataset: str) -> DataFrame:
-    return feed_stream(spark, dataset.rstrip("/"), pattern="syslog_feed.parquet")
+    return feed_stream(_stream_session(spark), dataset.rstrip("/"), pattern="syslog_feed.parquet")
 
 
 def _run_changelog(spark: SparkSession, name: str, updates: DataFrame, keys: list[str]) -> DataFrame:
