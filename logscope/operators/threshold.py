@@ -36,13 +36,16 @@ def above_quantile(
     ``accuracy=None`` uses the exact interpolated percentile; an integer uses
     ``percentile_approx`` with that accuracy (rank error about ``1/accuracy``).
 
-    The threshold is a window aggregate over ``partition_by`` (the whole input
-    when empty), so the input is read once and compared with its own
-    quantile, with no second scan and no cross join. The input must be one
-    row per key (per node, per node and date), never raw log rows: a window
-    partition holds all its rows in one task, which is safe for a table
-    bounded by the number of nodes.
+    Without ``partition_by`` the threshold is a scalar subquery: a global
+    aggregate (partial per task, merged once) compared as a constant, with no
+    cross join and no single-partition window. Catalyst prunes the subquery's
+    own read to the columns the threshold needs, so over the log table it
+    re-reads only narrow key columns. With ``partition_by`` it is a window
+    aggregate per partition over per-key rows.
     """
+    if not partition_by:
+        threshold = df.select(_quantile(measure, q, accuracy).cast("double")).scalar()
+        return df.filter(F.col(measure) > threshold)
     w = Window.partitionBy(*partition_by)
     return (
         df.withColumn("_threshold", _quantile(measure, q, accuracy).over(w).cast("double"))

@@ -131,7 +131,7 @@ def silent_nodes(logs: DataFrame, min_hours: float = 24.0) -> DataFrame:
     Spots nodes that died or lost their log path. Times are the UTC instants
     of the epoch field (the local date and clock can disagree by a day around
     midnight); lines without an ASCII-digit epoch are not judged. The newest
-    instant is a window over the per-node table (one row per node).
+    instant is a global maximum computed as a scalar subquery.
     """
     epoch = F.when(F.col("epoch").rlike(r"^[0-9]+\z"), F.col("epoch").try_cast("long"))
     seen = (
@@ -140,7 +140,8 @@ def silent_nodes(logs: DataFrame, min_hours: float = 24.0) -> DataFrame:
         .agg(F.max(epoch).alias("_last"))
         .filter(F.col("_last").isNotNull())
     )
-    latest = F.max("_last").over(Window.partitionBy())
+    # The newest instant, as a scalar subquery over the epoch column alone.
+    latest = logs.filter(is_valid_row()).select(F.max(epoch)).scalar()
     return (
         seen.select(
             "location",
