@@ -341,12 +341,13 @@ def _stream_session(spark: SparkSession) -> SparkSession:
     """A child session for streaming queries, sharing the cluster but not the settings.
 
     A stateful query keeps one state-store partition per shuffle partition,
-    fixed at its first start; the child session sizes that to the cluster's
-    parallelism instead of the shuffle default meant for batch joins, without
-    touching the caller's session.
+    fixed at its first start, and runs one task per partition in every
+    micro-batch. The child session sets that to the cluster's parallelism,
+    at most 200, without touching the caller's session.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    partitions = max(1, min(spark.sparkContext.defaultParallelism, 200))
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return session
 
 
