@@ -105,3 +105,54 @@ def test_event_time_windows_with_a_watermark(spark, sf001, tmp_dir):
     batch = _counter(streaming.event_time_count_updates(read_feed(spark, f"{sf001}/syslog_feed.parquet")))
     assert got == batch
     assert unbounded.schema == bounded.schema
+
+
+def test_stream_sessions_emit_opens_that_never_close(spark, tmp_dir):
+    """An open without a close is emitted once later lines move the watermark past it.
+
+    The feed lines here are made up for the test.
+    """
+    import datetime as dt
+
+    from logscope.schema import FEED_SCHEMA
+
+    def line(epoch: int, pid: int, date: str, clock: str, text: str) -> str:
+        return f"- {epoch} {date} n1 Jan 5 {clock} n1/n1 sshd(pam_unix)[{pid}]: {text}"
+
+    day = 1767571200  # 2026-01-05 00:00:00 UTC
+    first = [
+        (1, 0, dt.datetime(2026, 1, 5, 1), line(day + 3600, 42, "2026.01.05", "01:00:00", "session opened for user root by uid 0")),
+        (2, 0, dt.datetime(2026, 1, 5, 2), line(day + 7200, 43, "2026.01.05", "02:00:00", "session opened for user root by uid 0")),
+        (3, 0, dt.datetime(2026, 1, 5, 2), line(day + 7260, 43, "2026.01.05", "02:01:00", "session closed for user root")),
+    ]
+    # Sessions five days later move both sides' event-time watermarks.
+    later = [
+        (4, 0, dt.datetime(2026, 1, 10), line(day + 5 * 86400, 44, "2026.01.10", "00:00:00", "session opened for user root by uid 0")),
+        (5, 0, dt.datetime(2026, 1, 10), line(day + 5 * 86400 + 60, 44, "2026.01.10", "00:01:00", "session closed for user root")),
+    ]
+    src, out, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    spark.createDataFrame(first, FEED_SCHEMA).coalesce(1).write.parquet(f"{src}/part1")
+    rows = streaming.session_durations(feed_stream(spark, f"{src}/*"))
+    streaming.start_files(rows, out, ckpt).awaitTermination()
+    emitted = spark.read.schema(rows.schema).parquet(out)
+    # Before later lines arrive, only the closed session is out.
+    assert sorted((r.pid, r.logout_time) for r in emitted.collect()) == [(43, "02:01:00")]
+    spark.createDataFrame(later, FEED_SCHEMA).coalesce(1).write.parquet(f"{src}/part2")
+    # A running query (not a one-off catch-up) also runs the batch without new data
+    # in which the advanced watermark evicts and emits the unclosed open.
+    query = streaming.start_files(
+        streaming.session_durations(feed_stream(spark, f"{src}/*")), out, ckpt, trigger={"processingTime": "1 second"}
+    )
+    try:
+        query.processAllAvailable()
+        import time
+
+        time.sleep(4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(
+        (r.pid, r.login_time, r.logout_time, r.duration_s)
+        for r in spark.read.schema(rows.schema).parquet(out).collect()
+    )
+    assert got == [(42, "01:00:00", None, None), (43, "02:00:00", "02:01:00", 60), (44, "00:00:00", "00:01:00", 60)]
