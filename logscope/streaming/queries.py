@@ -108,7 +108,10 @@ def session_durations(feed: DataFrame, lateness: str = "48 hours", max_span: str
     a close pairs with an open of the same (host, pid, location, log_date)
     within ``max_span`` either side, which bounds the join state. An open
     without a close is emitted with NULL logout once the watermark passes its
-    span.
+    span. Watermarks move with session lines only (other lines are filtered
+    out before them), and the emission happens in the micro-batch after the
+    one that moved them; a running query does this by itself, a one-off
+    catch-up run leaves the newest opens in state until the next run.
     """
     timed = _event_time(parse_feed(feed))
     keys = ["host", "pid", "location", "log_date"]
