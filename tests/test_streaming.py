@@ -143,12 +143,18 @@ def test_stream_sessions_emit_opens_that_never_close(spark, tmp_dir):
     query = streaming.start_files(
         streaming.session_durations(feed_stream(spark, f"{src}/*")), out, ckpt, trigger={"processingTime": "1 second"}
     )
-    try:
-        query.processAllAvailable()
-        import time
+    import time
 
-        time.sleep(4)
+    def unclosed_emitted() -> bool:
+        out_rows = spark.read.schema(rows.schema).parquet(out).filter("pid = 42").count()
+        return out_rows > 0
+
+    try:
         query.processAllAvailable()
+        deadline = time.monotonic() + 60
+        while not unclosed_emitted() and time.monotonic() < deadline:
+            time.sleep(1)
+            query.processAllAvailable()
     finally:
         query.stop()
     got = sorted(
