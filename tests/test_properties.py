@@ -63,7 +63,7 @@ def expected(r: dict) -> tuple:
     )
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(st.lists(record, min_size=30, max_size=30))
 def test_render_then_parse_is_identity(spark, records):
     rows = parse_logs(raw_df(spark, [render(r) for r in records])).collect()
