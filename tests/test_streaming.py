@@ -162,3 +162,18 @@ def test_stream_sessions_emit_opens_that_never_close(spark, tmp_dir):
         for r in spark.read.schema(rows.schema).parquet(out).collect()
     )
     assert got == [(42, "01:00:00", None, None), (43, "02:00:00", "02:01:00", 60), (44, "00:00:00", "00:01:00", 60)]
+
+
+def test_changelog_sink_is_idempotent_per_batch(spark, tmp_dir):
+    """Replaying a batch replaces it; the latest batch wins per key; no batch gives no rows."""
+    from logscope.streaming.sinks import changelog_sink
+
+    path = f"{tmp_dir}/changelog"
+    schema = "component string, failure_count long"
+    assert read_latest(spark, path, ["component"], spark.createDataFrame([], schema).schema).count() == 0
+    write = changelog_sink(path)
+    write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)  # replay after a failure
+    write(spark.createDataFrame([("a", 5)], schema), 1)
+    latest = read_latest(spark, path, ["component"], spark.createDataFrame([], schema).schema)
+    assert sorted(tuple(r) for r in latest.collect()) == [("a", 5), ("b", 2)]
