@@ -89,3 +89,18 @@ def test_alert_category_and_labels(spark):
     assert [g[0] for g in got] == ["HW_ECC", None, "X1", None, None, None, None, None, "AB"]
     assert [g[1] for g in got] == [True, True, True, True, True, False, True, False, True]
     assert got[0][2] == "n7" and got[2][2] is None and got[8][2] == "e"
+
+
+def test_parse_quality_summary_counts(spark):
+    from logscope.plans.quality import parse_quality_summary
+
+    lines = [
+        P + "kernel: link up",  # accepted, no pid
+        "- 1 2024.01.12 n1 Jan xx 24:00:00 n1/n1 app[3]: x",  # accepted, no day, invalid clock
+        "HW_ECC " + P[2:] + "kernel: x",  # alert
+        "",  # empty line: no leading white space and its first token is not '-'
+        " " + P + "kernel: x",  # leading white space: rejected, not labelled
+        "- truncated",  # rejected, first token '-'
+    ]
+    (row,) = parse_quality_summary(raw_df(spark, lines)).collect()
+    assert tuple(row) == (6, 2, 4, 2, 1, 1, 1)
