@@ -15,3 +15,11 @@ def test_lists_every_job(capsys):
 def test_runs_a_job_to_files(spark, sf001, tmp_dir):
     main(["top_failing_components", sf001, "--output", f"{tmp_dir}/out"])
     assert spark.read.parquet(f"{tmp_dir}/out").count() == 10
+
+
+def test_readme_lists_every_job():
+    import pathlib
+
+    readme = (pathlib.Path(__file__).resolve().parents[1] / "README.md").read_text()
+    missing = [name for name in available_jobs() if f"- `{name}`:" not in readme]
+    assert not missing
