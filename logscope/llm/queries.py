@@ -74,9 +74,12 @@ def personal_data(spark: SparkSession, dataset: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = pii.find_personal_data(_table(spark, dataset, "documents"))
     sure = F.filter("spans", lambda s: s["valid"])
-    counts = [F.size(F.filter(sure, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    counts = [number(kind) for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
