@@ -9,20 +9,26 @@ in the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logscope.functions.predicates import on_day
+from logscope.operators.sessions import KEY as SESSION_KEY
+from logscope.operators.sessions import pair_all
 from logscope.paths import new_work_dir, table_path
 from logscope.plans import access, failures, hourly, learning, nodes, quality, roots, sessions, templates
 from logscope.sources.feed import read_feed
 from logscope.sources.logs import convert_logs as _convert, logs_in_date_range as _range
-from logscope.sources.logs import read_logs, write_logs
-from logscope.sources.raw import read_lines
+from logscope.schema import LOG_SCHEMA
+from logscope.sources.logs import laid_out_by_date, read_logs
+from logscope.sources.raw import read_lines, read_raw
 from logscope.streaming import queries as streaming
 from logscope.streaming.sinks import read_latest
 from logscope.streaming.sources import feed_stream
 
-#: The day of the single-day reports (12 January, any year).
+#: The day that single-day reports cover unless another is chosen (12 January, any year).
 DAY_MONTH, DAY = "Jan", 12
 
 
@@ -38,32 +44,43 @@ def feed(spark: SparkSession, dataset: str) -> DataFrame:
     return read_feed(spark, table_path(dataset, "syslog_feed"))
 
 
-def _day_logs(spark: SparkSession, dataset: str) -> DataFrame:
-    return logs(spark, dataset).filter(on_day(DAY_MONTH, DAY))
+def _day_logs(spark: SparkSession, dataset: str, month: str, day: int) -> DataFrame:
+    return logs(spark, dataset).filter(on_day(month, day))
 
 
 # --- conversion and storage -------------------------------------------------
 
 
+def _converted(spark: SparkSession, raw: DataFrame, path: str, by_date: bool = False) -> DataFrame:
+    """The log table written at ``path`` from ``raw``; an empty one if there are no lines."""
+    if _convert(raw, path, by_date=by_date):
+        return read_logs(spark, path)
+    return spark.createDataFrame([], LOG_SCHEMA)
+
+
+def convert_log_file(spark: SparkSession, text: str, output: str) -> DataFrame:
+    """Convert the text log at ``text`` (a file or folder) into the log table at ``output``.
+
+    Earlier output is replaced, but left as it is when the log has no lines.
+    """
+    return _converted(spark, read_raw(spark, text), output)
+
+
 def convert_logs(spark: SparkSession, dataset: str) -> DataFrame:
     """Parse ``syslog_lines`` into the log table, write it, and read it back."""
     out = new_work_dir(spark, "convert_logs")
-    _convert(lines(spark, dataset), out)
-    return read_logs(spark, out)
+    return _converted(spark, lines(spark, dataset), out)
 
 
 def convert_logs_by_date(spark: SparkSession, dataset: str) -> DataFrame:
     """Same conversion, written in one folder per ``log_date``; read back in stored column order."""
     out = new_work_dir(spark, "convert_logs_by_date")
-    _convert(lines(spark, dataset), out, by_date=True)
-    return read_logs(spark, out)
+    return _converted(spark, lines(spark, dataset), out, by_date=True)
 
 
 def logs_in_date_range(spark: SparkSession, dataset: str, start: str = "2026.01.10", end: str = "2026.01.12") -> DataFrame:
-    """Lay ``node_logs`` out by date, then read only the folders of ``start``..``end``."""
-    out = new_work_dir(spark, "logs_by_date")
-    write_logs(logs(spark, dataset), out, by_date=True)
-    return _range(spark, out, start, end)
+    """Rows of ``node_logs`` dated ``start``..``end``, from the folders of those dates alone."""
+    return _range(spark, laid_out_by_date(spark, table_path(dataset, "node_logs")), start, end)
 
 
 def read_log_table(spark: SparkSession, dataset: str) -> DataFrame:
@@ -71,9 +88,33 @@ def read_log_table(spark: SparkSession, dataset: str) -> DataFrame:
     return logs(spark, dataset)
 
 
-def day_logs(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rows stamped 12 January, in any year."""
-    return _day_logs(spark, dataset)
+def day_logs(spark: SparkSession, dataset: str, month: str = DAY_MONTH, day: int = DAY) -> DataFrame:
+    """Rows stamped with one day, in any year: 12 January unless another is chosen."""
+    return _day_logs(spark, dataset, month, day)
+
+
+def day_report(spark: SparkSession, dataset: str, month: str = "Dec", day: int = 24) -> DataFrame:
+    """All single-day reports of one day as one table: section, hour_of_day, name and value."""
+    own = _day_logs(spark, dataset, month, day)
+    none = F.lit(None)
+
+    def section(name: str, rows: DataFrame, hour, label, value: str) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("section"),
+            hour.cast("int").alias("hour_of_day"),
+            label.cast("string").alias("name"),
+            F.col(value).cast("long").alias("value"),
+        )
+
+    hour = F.col("hour_of_day")
+    parts = [
+        section("root_hosts", roots.top_root_hosts_by_hour(own, dense=True), hour, F.col("host"), "session_count"),
+        section("hours", hourly.log_count_by_hour(own), hour, none, "activity_count"),
+        section("failures", failures.top_failing_components(own), none, F.col("component"), "failure_count"),
+        section("noisy_nodes", nodes.noisy_nodes(own), none, F.col("location"), "total_logs"),
+        section("sessions", sessions.root_session_durations(own), none, F.col("host"), "duration_s"),
+    ]
+    return reduce(DataFrame.union, parts)
 
 
 # --- hourly -------------------------------------------------------------------
@@ -94,9 +135,9 @@ def log_count_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
     return hourly.log_count_by_hour(logs(spark, dataset))
 
 
-def log_count_by_hour_on_day(spark: SparkSession, dataset: str) -> DataFrame:
+def log_count_by_hour_on_day(spark: SparkSession, dataset: str, month: str = DAY_MONTH, day: int = DAY) -> DataFrame:
     """Log lines per hour of day on 12 January of any year."""
-    return hourly.log_count_by_hour(_day_logs(spark, dataset))
+    return hourly.log_count_by_hour(_day_logs(spark, dataset, month, day))
 
 
 def log_avg_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
@@ -132,9 +173,9 @@ def top_root_hosts_by_hour_dense(spark: SparkSession, dataset: str) -> DataFrame
     return roots.top_root_hosts_by_hour(logs(spark, dataset), dense=True)
 
 
-def top_root_hosts_on_day(spark: SparkSession, dataset: str) -> DataFrame:
+def top_root_hosts_on_day(spark: SparkSession, dataset: str, month: str = DAY_MONTH, day: int = DAY) -> DataFrame:
     """Top root-session hosts for every hour of 12 January, empty hours filled."""
-    return roots.top_root_hosts_by_hour(_day_logs(spark, dataset), dense=True)
+    return roots.top_root_hosts_by_hour(_day_logs(spark, dataset, month, day), dense=True)
 
 
 def tied_hosts_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
@@ -160,9 +201,9 @@ def top_failing_components(spark: SparkSession, dataset: str) -> DataFrame:
     return failures.top_failing_components(logs(spark, dataset))
 
 
-def top_failing_components_on_day(spark: SparkSession, dataset: str) -> DataFrame:
+def top_failing_components_on_day(spark: SparkSession, dataset: str, month: str = DAY_MONTH, day: int = DAY) -> DataFrame:
     """The ten components with the most 'failed' lines on 12 January."""
-    return failures.top_failing_components(_day_logs(spark, dataset))
+    return failures.top_failing_components(_day_logs(spark, dataset, month, day))
 
 
 def failure_count_by_component(spark: SparkSession, dataset: str) -> DataFrame:
@@ -203,9 +244,9 @@ def noisy_nodes(spark: SparkSession, dataset: str) -> DataFrame:
     return nodes.noisy_nodes(logs(spark, dataset))
 
 
-def noisy_nodes_on_day(spark: SparkSession, dataset: str) -> DataFrame:
+def noisy_nodes_on_day(spark: SparkSession, dataset: str, month: str = DAY_MONTH, day: int = DAY) -> DataFrame:
     """Noisy nodes computed on the rows of 12 January only."""
-    return nodes.noisy_nodes(_day_logs(spark, dataset))
+    return nodes.noisy_nodes(_day_logs(spark, dataset, month, day))
 
 
 def noisy_nodes_by_day(spark: SparkSession, dataset: str) -> DataFrame:
@@ -251,9 +292,9 @@ def root_session_durations(spark: SparkSession, dataset: str) -> DataFrame:
     return sessions.root_session_durations(logs(spark, dataset))
 
 
-def root_session_durations_on_day(spark: SparkSession, dataset: str) -> DataFrame:
+def root_session_durations_on_day(spark: SparkSession, dataset: str, month: str = DAY_MONTH, day: int = DAY) -> DataFrame:
     """Root session pairs and durations among the rows of 12 January."""
-    return sessions.root_session_durations(_day_logs(spark, dataset))
+    return sessions.root_session_durations(_day_logs(spark, dataset, month, day))
 
 
 def unclosed_root_sessions(spark: SparkSession, dataset: str) -> DataFrame:
@@ -309,6 +350,11 @@ def alert_counts_by_category(spark: SparkSession, dataset: str) -> DataFrame:
     return quality.alert_counts_by_category(lines(spark, dataset))
 
 
+def alert_incidents(spark: SparkSession, dataset: str, gap_s: int = 3600) -> DataFrame:
+    """Alerts of a category that follow each other within ``gap_s``, joined into incidents."""
+    return quality.alert_incidents(lines(spark, dataset), gap_s)
+
+
 def duplicate_lines(spark: SparkSession, dataset: str) -> DataFrame:
     """Raw lines occurring more than once, with their occurrences."""
     return quality.duplicate_lines(lines(spark, dataset))
@@ -342,17 +388,16 @@ def _stream_session(spark: SparkSession) -> SparkSession:
 
     A stateful query keeps one state-store partition per shuffle partition,
     fixed at its first start, and runs one task per partition in every
-    micro-batch. The child session sets that to the cluster's parallelism,
-    at most 200, without touching the caller's session.
+    micro-batch. The child session sets that to the cluster's parallelism
+    without touching the caller's session.
     """
     session = spark.newSession()
-    partitions = max(1, min(spark.sparkContext.defaultParallelism, 200))
-    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     return session
 
 
 def _feed_stream(spark: SparkSession, dataset: str) -> DataFrame:
-    return feed_stream(_stream_session(spark), dataset.rstrip("/"), pattern="syslog_feed.parquet")
+    return feed_stream(_stream_session(spark), table_path(dataset, "syslog_feed"))
 
 
 def _run_changelog(spark: SparkSession, name: str, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -411,10 +456,10 @@ def stream_late_lines(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def stream_root_session_durations(spark: SparkSession, dataset: str) -> DataFrame:
-    """Root opens and closes on the feed paired by a continuous join."""
-    return _run_files(
-        spark, "stream_root_session_durations", streaming.session_durations(_feed_stream(spark, dataset))
-    )
+    """Root opens and closes counted continuously over the feed, paired from the latest counts."""
+    updates = streaming.session_time_updates(_feed_stream(spark, dataset))
+    latest = _run_changelog(spark, "stream_session_times", updates, [*SESSION_KEY, "log_time"])
+    return pair_all(latest.checkpoint())
 
 
 # --- templates ----------------------------------------------------------------

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from logscope.functions.clock import hour_of, is_valid_date
 from logscope.functions.parse import SPACE, TOKEN, alert_category
 from logscope.functions.predicates import is_valid_row
-from logscope.operators.partitioning import spread
 
 # --- alert lines ------------------------------------------------------------------
 
+#: Lines that the alert model is trained on, about, at most.
+TRAINING_LINES = 2_000_000
+
 
 def line_text_without_label(value: str = "value"):
     """The line with its first token (the label) and following white space removed,
@@ -55,9 +57,12 @@ def alert_pipeline(features: int = 1 << 12, reg: float = 1e-4, max_iter: int = 1
 def train_alert_classifier(lines: DataFrame, **params):
     """Fit the alert-line model on raw lines labelled by their first token.
 
-    The label token itself is removed from the text the model sees.
+    The label token itself is removed from the text the model sees. Training uses
+    about ``TRAINING_LINES`` lines at most, drawn by their hash.
     """
-    data = spread(lines).select(line_text_without_label().alias("text"), alert_label().alias("label"))
+    share = min(1.0, TRAINING_LINES / max(1, lines.count()))
+    drawn = lines.filter(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < share * 1_000_000)
+    data = drawn.select(line_text_without_label().alias("text"), alert_label().alias("label"))
     positives = data.agg(F.avg("label")).first()[0] or 0.0
     pos_w = 0.5 / positives if positives else 1.0
     neg_w = 0.5 / (1.0 - positives) if positives < 1.0 else 1.0
@@ -72,7 +77,7 @@ def score_alerts(model, feed: DataFrame) -> DataFrame:
     gradients in task-completion order, which can move a probability in its
     last bits between runs; rounding keeps repeated runs identical.
     """
-    scored = model.transform(spread(feed).select("msg_id", line_text_without_label().alias("text")))
+    scored = model.transform(feed.select("msg_id", line_text_without_label().alias("text")))
     score = F.round(vector_to_array("probability")[1], 6)
     return scored.select(
         "msg_id", score.alias("score"), F.when(score >= 0.5, 1).otherwise(0).cast("int").alias("is_alert")
@@ -116,7 +121,8 @@ def node_activity_clusters(logs: DataFrame, k: int = 4, seed: int = 7, outlier_z
     deviations above its cluster's mean distance. Input to k-means is one row
     per node, so the model trains on a table bounded by the number of nodes.
     """
-    profiles = hourly_profiles(logs)
+    # In a fixed order and stored, as k-means draws its first centres by partition and row.
+    profiles = hourly_profiles(logs).repartitionByRange(1, "location").sortWithinPartitions("location").checkpoint()
     assembled = VectorAssembler(inputCols=[f"h{h}" for h in HOURS], outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
     centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
@@ -146,7 +152,7 @@ def node_hour_anomalies(logs: DataFrame, z: float = 3.0, min_hours: int = 24) ->
     A node's normal volume is the mean and standard deviation of its lines per
     (date, hour) over the date-hours in which it logged; a node-hour is flagged
     when its count exceeds mean + ``z`` standard deviations. Nodes with fewer
-    than ``min_hours`` logged hours have no baseline and are not scored.
+    than ``min_hours`` logged hours are held against the volume of all nodes.
     Counts are per (node, date, hour); the baseline is a window per node over
     those counts (one row per logged hour of the node), so the log table is
     read once and no raw rows meet in one task.
@@ -157,13 +163,14 @@ def node_hour_anomalies(logs: DataFrame, z: float = 3.0, min_hours: int = 24) ->
         .filter(F.col("hour_of_day").isNotNull())
         .groupBy("location", "log_date", "hour_of_day")
         .agg(F.count(F.lit(1)).alias("line_count"))
+        .checkpoint()
     )
+    pooled = hourly.agg(F.avg("line_count").alias("mean"), F.stddev_samp("line_count").alias("sd")).first()
     node = Window.partitionBy("location")
+    known = F.count(F.lit(1)).over(node) >= min_hours
     scored = (
-        hourly.withColumn("_hours", F.count(F.lit(1)).over(node))
-        .withColumn("expected", F.avg("line_count").over(node))
-        .withColumn("_sd", F.stddev_samp("line_count").over(node))
-        .filter(F.col("_hours") >= min_hours)
+        hourly.withColumn("expected", F.when(known, F.avg("line_count").over(node)).otherwise(F.lit(pooled["mean"])))
+        .withColumn("_sd", F.when(known, F.stddev_samp("line_count").over(node)).otherwise(F.lit(pooled["sd"])))
         .withColumn("z_score", F.when(F.col("_sd") > 0, (F.col("line_count") - F.col("expected")) / F.col("_sd")))
     )
     return scored.filter(F.col("z_score") > z).select(

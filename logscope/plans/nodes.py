@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.functions.clock import local_timestamp
+from logscope.functions.clock import epoch_seconds, local_timestamp
 from logscope.functions.predicates import is_cron_component, is_error, is_valid_row
 from logscope.operators.ranking import top_k
 from logscope.operators.threshold import above_quantile, quantile_threshold
@@ -84,9 +84,10 @@ def noisy_nodes(
     Both comparisons are strict, so a single qualifying node or equal totals
     give an empty result. The first ``limit`` by total descending then location
     are returned (``None`` for all). ``accuracy`` switches to an approximate
-    percentile for very many nodes.
+    percentile for very many nodes. The per-node table is checkpointed, so the
+    threshold does not read the log again.
     """
-    return noisy_from_stats(node_stats(logs), min_logs, quantile, limit, accuracy)
+    return noisy_from_stats(node_stats(logs).checkpoint(), min_logs, quantile, limit, accuracy)
 
 
 def approx_noisy_nodes(
@@ -130,18 +131,17 @@ def silent_nodes(logs: DataFrame, min_hours: float = 24.0) -> DataFrame:
 
     Spots nodes that died or lost their log path. Times are the UTC instants
     of the epoch field (the local date and clock can disagree by a day around
-    midnight); lines without an ASCII-digit epoch are not judged. The newest
-    instant is a global maximum computed as a scalar subquery.
+    midnight); lines whose epoch is no plausible time are not judged. The newest
+    instant comes from the per-node table, so the log is read once.
     """
-    epoch = F.when(F.col("epoch").rlike(r"^[0-9]+\z"), F.col("epoch").try_cast("long"))
     seen = (
         logs.filter(is_valid_row())
         .groupBy("location")
-        .agg(F.max(epoch).alias("_last"))
+        .agg(F.max(epoch_seconds()).alias("_last"))
         .filter(F.col("_last").isNotNull())
+        .checkpoint()
     )
-    # The newest instant, as a scalar subquery over the epoch column alone.
-    latest = logs.filter(is_valid_row()).select(F.max(epoch)).scalar()
+    latest = seen.select(F.max("_last")).scalar()
     return (
         seen.select(
             "location",

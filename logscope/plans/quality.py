@@ -6,11 +6,11 @@ Raw-line reports take a DataFrame with a ``value`` column (``read_raw`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.functions.clock import is_valid_clock, is_valid_date, naive_epoch_seconds
-from logscope.functions.parse import alert_category, is_accepted, is_labelled, parse_frame, token_at
+from logscope.functions.clock import epoch_seconds, is_valid_clock, is_valid_date, naive_epoch_seconds
+from logscope.functions.parse import alert_category, is_accepted, parse_frame, token_at
 from logscope.functions.predicates import is_valid_row
 from logscope.plans.sql_fragments import SQL_LOG_COLUMNS, SQL_PARSED_LINES, SQL_TOKEN, SQL_WS
 from logscope.schema import LOG_COLUMNS
@@ -33,7 +33,7 @@ def parse_quality_summary(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(ok).alias("accepted_lines"),
         F.count_if(~ok).alias("rejected_lines"),
-        F.count_if(~ok & is_labelled("value")).alias("alert_lines"),
+        F.count_if(~ok & alert_category("value").isNotNull()).alias("alert_lines"),
         F.count_if(ok & F.col("pid").isNull()).alias("null_pid_lines"),
         F.count_if(ok & F.col("day_of_month").isNull()).alias("null_day_lines"),
         F.count_if(ok & ~is_valid_clock("log_time")).alias("null_hour_lines"),
@@ -50,6 +50,30 @@ def alert_counts_by_category(raw: DataFrame) -> DataFrame:
     )
 
 
+def alert_incidents(raw: DataFrame, gap_s: int = 3600) -> DataFrame:
+    """Per category, alerts at most ``gap_s`` seconds apart as one incident, whatever their host.
+
+    Only distinct alert times are put in order, so a burst of lines is one row
+    there. Alert lines without a time of 1 to 18 digits are left out.
+    """
+    alerts = (
+        raw.select(alert_category("value").alias("category"), token_at("value", 1).alias("_time"), token_at("value", 3).alias("_host"))
+        .filter(F.col("category").isNotNull() & F.col("_time").rlike(r"^[0-9]{1,18}\z"))
+        .groupBy("category", F.col("_time").cast("long").alias("_time"), "_host")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .checkpoint()
+    )
+    in_order = Window.partitionBy("category").orderBy("_time")
+    times = alerts.groupBy("category", "_time").agg(F.sum("_lines").alias("_lines"))
+    starts = F.coalesce(F.col("_time") - F.lag("_time").over(in_order) > gap_s, F.lit(True))
+    marked = times.withColumn("_start", F.when(starts, F.col("_time")))
+    placed = marked.withColumn("start_epoch", F.last("_start", ignorenulls=True).over(in_order))
+    hosts = alerts.join(placed.select("category", "_time", "start_epoch"), ["category", "_time"])
+    return hosts.groupBy("category", "start_epoch").agg(
+        F.max("_time").alias("end_epoch"), F.sum("_lines").alias("line_count"), F.countDistinct("_host").alias("host_count")
+    )
+
+
 def duplicate_lines(raw: DataFrame) -> DataFrame:
     """Distinct raw lines occurring at least twice, with their number of occurrences."""
     return (
@@ -105,7 +129,7 @@ def clock_offsets_by_host(logs: DataFrame) -> DataFrame:
 
     A steady offset is the time zone; other offsets expose skewed node clocks.
     """
-    epoch = F.when(F.col("epoch").rlike(r"^[0-9]+\z"), F.col("epoch").try_cast("long"))
+    epoch = epoch_seconds()
     naive = naive_epoch_seconds("log_date", "log_time")
     return (
         logs.filter(is_valid_row())
@@ -140,8 +164,7 @@ PARSE_QUALITY_SUMMARY_SQL = f"""{SQL_PARSED_LINES}
 SELECT count(*) AS total_lines,
        count(*) FILTER (WHERE label IS NOT NULL) AS accepted_lines,
        count(*) FILTER (WHERE label IS NULL) AS rejected_lines,
-       count(*) FILTER (WHERE label IS NULL AND NOT regexp_matches(value, '^{SQL_WS}')
-                        AND regexp_extract(value, '^({SQL_TOKEN}*)', 1) <> '-') AS alert_lines,
+       count(*) FILTER (WHERE label IS NULL AND regexp_matches(value, '^[A-Z][A-Z0-9_]*{SQL_WS}')) AS alert_lines,
        count(*) FILTER (WHERE label IS NOT NULL AND pid IS NULL) AS null_pid_lines,
        count(*) FILTER (WHERE label IS NOT NULL AND day_of_month IS NULL) AS null_day_lines,
        count(*) FILTER (WHERE label IS NOT NULL AND NOT coalesce(regexp_matches(log_time, '{_CLOCK_RE}'), false))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.functions.parse import parse_frame
-from logscope.operators.partitioning import spread
+from logscope.paths import shared_dir
 from logscope.plans.sql_fragments import SQL_LOG_COLUMNS, SQL_PARSED_LINES
 from logscope.schema import LOG_COLUMNS, LOG_SCHEMA
 
@@ -52,34 +55,40 @@ def convert_logs(raw: DataFrame, path: str, by_date: bool = False) -> bool:
     """
     if raw.isEmpty():
         return False
-    write_logs(parse_logs(spread(raw)), path, by_date=by_date)
+    write_logs(parse_logs(raw), path, by_date=by_date)
     return True
 
 
+#: Files whose schema was found right, by table path.
+_checked: dict[str, set[str]] = {}
+
+
 def check_log_schema(spark: SparkSession, path: str) -> None:
-    """Fail when the stored files lack a log column or store one with another type.
+    """Fail when a stored file lacks a log column or stores one with another type.
 
-    Footers of every data file are merged (Spark reads them with a distributed
-    job when there are many), so a single stray file is caught; extra columns
-    are allowed. A column absent from the files is accepted only as a folder
-    partition column (``log_date`` of a table laid out by date), which is read
-    as a string.
+    Every file is held against the schema by itself, as merged schemas would hide
+    a column that only some files lack; extra columns are allowed. ``log_date``
+    may come from the folder name. A file is checked once per process.
     """
-    files = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(path)
-    found = {f.name: f.dataType for f in files.schema.fields}
-    absent = [f.name for f in LOG_SCHEMA.fields if f.name not in found]
-    if absent:
-        partitioned = set(spark.read.parquet(path).columns) - set(found)
-        absent = [name for name in absent if name not in partitioned]
-    problems = [f"missing column {name}" for name in absent]
-    for field in LOG_SCHEMA.fields:
-        if field.name in found and found[field.name] != field.dataType:
-            problems.append(
-                f"column {field.name} is {found[field.name].simpleString()}, "
-                f"expected {field.dataType.simpleString()}"
-            )
-    if problems:
-        raise LogTableSchemaError(f"{path}: " + "; ".join(problems))
+    done = _checked.setdefault(path, set())
+    new = [f for f in spark.read.schema(LOG_SCHEMA).parquet(path).inputFiles() if f not in done]
+
+    def problems(file: str) -> list[str]:
+        found = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+        if "/log_date=" in file:
+            found.setdefault("log_date", LOG_SCHEMA["log_date"].dataType)
+        missing = [f"{file}: missing column {f.name}" for f in LOG_SCHEMA.fields if f.name not in found]
+        return missing + [
+            f"{file}: column {f.name} is {found[f.name].simpleString()}, expected {f.dataType.simpleString()}"
+            for f in LOG_SCHEMA.fields
+            if f.name in found and found[f.name] != f.dataType
+        ]
+
+    with ThreadPoolExecutor(16) as pool:
+        wrong = [p for found in pool.map(problems, new) for p in found]
+    if wrong:
+        raise LogTableSchemaError("; ".join(wrong[:20]))
+    done.update(new)
 
 
 def read_logs(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
@@ -95,6 +104,24 @@ def read_logs(spark: SparkSession, path: str, validate: bool = True) -> DataFram
     return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
 
 
+def laid_out_by_date(spark: SparkSession, path: str) -> str:
+    """Where the log table at ``path`` lies with one folder per ``log_date``.
+
+    That is ``path`` itself if it has such folders. Otherwise the table is laid out
+    once under the shared checkpoint folder; later calls find that copy as long as
+    the table has the same files.
+    """
+    files = sorted(spark.read.schema(LOG_SCHEMA).parquet(path).inputFiles())
+    if files and all("/log_date=" in f for f in files):
+        return path
+    version = hashlib.sha256("\n".join(files).encode()).hexdigest()[:32]
+    copy = f"{shared_dir(spark)}/logscope/by-date-{version}"
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{copy}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        write_logs(read_logs(spark, path), copy, by_date=True)
+    return copy
+
+
 def logs_in_date_range(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
     """Rows of a date-partitioned log table with ``start <= log_date <= end`` (text order).
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logscope.functions.clock import clock_seconds
+from logscope.functions.clock import epoch_seconds
 from logscope.functions.parse import alert_category
-from logscope.functions.predicates import is_root_close, is_root_open, is_valid_row
+from logscope.functions.predicates import is_valid_row
+from logscope.operators.sessions import session_times
 from logscope.plans import failures, hourly, nodes
 from logscope.plans.sql_fragments import SQL_HOUR, SQL_IS_ERROR, SQL_LOG_COLUMNS, SQL_WS, sql_parsed
 from logscope.sources.feed import parse_feed
@@ -23,11 +24,10 @@ CATCH_UP = {"availableNow": True}
 
 
 def _event_time(parsed: DataFrame) -> DataFrame:
-    """Accepted rows whose epoch is ASCII digits, with ``event_time`` as a UTC instant."""
-    epoch = F.when(F.col("epoch").rlike(r"^[0-9]+\z"), F.col("epoch").try_cast("long"))
+    """Accepted rows whose epoch is a plausible time, with ``event_time`` as a UTC instant."""
     return (
         parsed.filter(is_valid_row())
-        .withColumn("_epoch", epoch)
+        .withColumn("_epoch", epoch_seconds())
         .filter(F.col("_epoch").isNotNull())
         .withColumn("event_time", F.timestamp_seconds("_epoch"))
     )
@@ -101,44 +101,13 @@ def late_lines(feed: DataFrame, max_delay_s: int = 3600) -> DataFrame:
     )
 
 
-def session_durations(feed: DataFrame, lateness: str = "48 hours", max_span: str = "36 hours") -> DataFrame:
-    """Root opens joined to closes of the same key as a continuous left outer join.
+def session_time_updates(feed: DataFrame) -> DataFrame:
+    """Running counts of root opens and closes per session key and clock text.
 
-    Both sides are watermarked on event time with the allowed ``lateness``;
-    a close pairs with an open of the same (host, pid, location, log_date)
-    within ``max_span`` either side, which bounds the join state. An open
-    without a close is emitted with NULL logout once the watermark passes its
-    span. Watermarks move with session lines only (other lines are filtered
-    out before them), and the emission happens in the micro-batch after the
-    one that moved them; a running query does this by itself, a one-off
-    catch-up run leaves the newest opens in state until the next run.
+    These counts are all that pairing needs: joined at any moment they give every
+    session so far, late lines and sessions that never close included.
     """
-    timed = _event_time(parse_feed(feed))
-    keys = ["host", "pid", "location", "log_date"]
-    opens = (
-        timed.filter(is_root_open())
-        .select(*keys, F.col("log_time").alias("login_time"), F.col("event_time").alias("open_time"))
-        .withWatermark("open_time", lateness)
-    )
-    closes = (
-        timed.filter(is_root_close())
-        .select(
-            *[F.col(k).alias(f"c_{k}") for k in keys],
-            F.col("log_time").alias("logout_time"),
-            F.col("event_time").alias("close_time"),
-        )
-        .withWatermark("close_time", lateness)
-    )
-    cond = [F.col(k) == F.col(f"c_{k}") for k in keys] + [
-        F.col("close_time") >= F.col("open_time") - F.expr(f"INTERVAL {max_span}"),
-        F.col("close_time") <= F.col("open_time") + F.expr(f"INTERVAL {max_span}"),
-    ]
-    return opens.join(closes, cond, "leftOuter").select(
-        *keys,
-        "login_time",
-        "logout_time",
-        (clock_seconds("logout_time") - clock_seconds("login_time")).alias("duration_s"),
-    )
+    return session_times(parse_feed(feed))
 
 
 # --- starting queries -------------------------------------------------------------

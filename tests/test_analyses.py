@@ -148,3 +148,35 @@ def test_hour_reports_are_sorted_by_hour(spark, sf001):
         assert valid == sorted(valid) and hours[: len(valid)] == valid
     top = [(r.hour_of_day, r.host) for r in jobs.top_root_hosts_by_hour_dense(spark, sf001).collect()]
     assert top == sorted(top)
+
+
+def test_alert_incidents_by_hand(spark):
+    """The lines are made up for the test."""
+    from logscope.plans import quality
+    from tests.conftest import raw_df
+
+    lines = ["FAN 100 d h1 x", "FAN 3700 d h2 x", "FAN 3700 d h2 x", "FAN 7301 d h1 x", "ECC 5 d", " FAN 200 d h9", "FAN soon d h1", "- 100 d h1"]
+    got = sorted(tuple(r) for r in quality.alert_incidents(raw_df(spark, lines)).select("category", "start_epoch", "end_epoch", "line_count", "host_count").collect())
+    assert got == [("ECC", 5, 5, 1, 0), ("FAN", 100, 3700, 3, 2), ("FAN", 7301, 7301, 1, 1)]
+
+
+def test_reports_by_hand(spark):
+    """Small reports with results worked out by hand; the rows are made up for the test."""
+    from logscope.plans import access, failures, hourly, nodes, quality
+
+    rows = [
+        {"epoch": "1000000", "log_date": "2026.01.05", "host": "a", "log_time": "01:00:00", "location": "a/a", "component": "sshd", "content": "Failed x failed", "month_name": "Jan", "day_of_month": 5},
+        {"epoch": "1000100", "log_date": "2026.01.05", "host": "a", "log_time": "01:30:00", "location": "a/relay1", "component": "sshd", "content": "fine", "month_name": "Jan", "day_of_month": 6},
+        {"epoch": "2000000", "log_date": "2026.01.06", "host": "b", "log_time": "02:00:00", "location": "b/b", "component": "k", "content": "job failed", "month_name": "Jan", "day_of_month": 6},
+        {"epoch": "9999999999999", "log_date": "2026.01.06", "host": "b", "log_time": "02:00:00", "location": "b/b", "component": "k", "content": "error", "month_name": "Jan", "day_of_month": 6},
+    ]
+    logs = log_df(spark, rows)
+    got = lambda df, *cols: sorted(tuple(r) for r in df.select(*cols).collect())
+    assert got(hourly.error_lines_by_hour(logs), "hour_of_day", "error_lines") == [(1, 1), (2, 2)]
+    assert got(failures.failures_by_component_day(logs), "log_date", "component", "failure_count") == [("2026.01.05", "sshd", 1), ("2026.01.06", "k", 1)]
+    assert got(failures.component_failure_hosts(logs), "component", "host_count") == [("k", 1), ("sshd", 1)]
+    assert got(nodes.daily_log_volume(logs), "log_date", "line_count", "host_count") == [("2026.01.05", 2, 1), ("2026.01.06", 2, 1)]
+    assert got(nodes.silent_nodes(logs), "location") == [("a/a",), ("a/relay1",)]
+    assert got(quality.date_field_mismatches(logs), "log_date", "day_of_month", "line_count") == [("2026.01.05", 6, 1)]
+    assert got(nodes.relay_traffic(logs), "relay", "line_count") == [("relay1", 1)]
+    assert access.ssh_auth_by_user(logs).count() == 0

@@ -68,7 +68,10 @@ def test_node_hour_anomalies_match_a_pandas_recomputation(spark, sf001):
     )
     stats = hourly.groupby("location")["count"].agg(["size", "mean", "std"])
     joined = hourly.join(stats, on="location")
-    joined = joined[(joined["size"] >= 24) & (joined["std"] > 0)]
+    # Nodes with few hours are held against all nodes.
+    few = joined["size"] < 24
+    joined.loc[few, "mean"], joined.loc[few, "std"] = hourly["count"].mean(), hourly["count"].std()
+    joined = joined[joined["std"] > 0]
     flagged = joined[(joined["count"] - joined["mean"]) / joined["std"] > 3.0]
     expected = sorted(zip(flagged["location"], flagged["log_date"], flagged["h"], flagged["count"]))
     got = sorted(

@@ -1,4 +1,4 @@
-"""Operators on hand-made frames: hour filling, spreading, thresholds, ties.
+"""Operators on hand-made frames: hour filling, thresholds, ties.
 
 All rows here are made up for the tests.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from logscope.operators import above_quantile, fill_hours, spread, top_k, top_ties
+from logscope.operators import above_quantile, fill_hours, top_k, top_ties
 from logscope.schema import LOG_COLUMNS
 from logscope.sources.logs import LogTableSchemaError, read_logs
 
@@ -25,14 +25,6 @@ def test_fill_hours_keeps_ties_and_drops_out_of_range(spark):
     assert (0, "none", 0) in out
 
 
-def test_spread_only_when_needed(spark):
-    one = spark.range(100).coalesce(1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert spread(many, 4).rdd.getNumPartitions() == 6
-    assert sorted(r.id for r in spread(one, 4).collect()) == list(range(100))
-
-
 def test_above_quantile_per_partition(spark):
     rows = [("d1", f"n{i}", v) for i, v in enumerate([301, 400, 500, 1000])] + [("d2", "m", 700)]
     df = spark.createDataFrame(rows, "log_date string, location string, total_logs long")

@@ -98,9 +98,9 @@ def test_parse_quality_summary_counts(spark):
         P + "kernel: link up",  # accepted, no pid
         "- 1 2024.01.12 n1 Jan xx 24:00:00 n1/n1 app[3]: x",  # accepted, no day, invalid clock
         "HW_ECC " + P[2:] + "kernel: x",  # alert
-        "",  # empty line: no leading white space and its first token is not '-'
+        "",  # empty line: rejected, carries no category
         " " + P + "kernel: x",  # leading white space: rejected, not labelled
         "- truncated",  # rejected, first token '-'
     ]
     (row,) = parse_quality_summary(raw_df(spark, lines)).collect()
-    assert tuple(row) == (6, 2, 4, 2, 1, 1, 1)
+    assert tuple(row) == (6, 2, 4, 1, 1, 1, 1)

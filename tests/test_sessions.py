@@ -198,3 +198,18 @@ def test_nearest_close_on_one_hot_key(spark):
     actual = sorted(((_secs(r.login_time), r.duration_s) for r in got), key=lambda x: (x[0], x[1] is None, x[1] or 0))
     expected.sort(key=lambda x: (x[0], x[1] is None, x[1] or 0))
     assert actual == expected
+
+
+def test_quantiles_of_a_hot_session_key(spark):
+    """50,000 opens and as many closes in one second are counted, not paired; the rows are made up."""
+    from pyspark.sql import functions as F
+
+    from logscope.schema import LOG_SCHEMA
+
+    own = {"label": "-", "host": "h", "pid": 1, "location": "h/h", "log_date": "2026.01.05", "component": "sshd"}
+    lines = spark.range(100_000).select(
+        *[F.lit(own.get(f.name)).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA if f.name not in ("log_time", "content")],
+        F.when(F.col("id") % 2 == 0, "01:00:00").otherwise("01:00:09").alias("log_time"),
+        F.when(F.col("id") % 2 == 0, "session opened for user root").otherwise("session closed for user root").alias("content"),
+    )
+    assert [tuple(r) for r in sessions.approx_session_duration_quantiles(lines).collect()] == [("h", 50_000**2, 9, 9)]

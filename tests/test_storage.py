@@ -105,3 +105,37 @@ def test_convert_from_text_files(spark, tmp_dir):
     assert table.count() == 4
     parsed = sorted((r.log_date, r.component) for r in table.filter(F.col("label").isNotNull()).collect())
     assert parsed == [("2026.01.12", "sshd"), ("2026.01.13", "kernel")]
+
+
+def test_a_file_without_a_column_is_found_among_others(spark, sf001, tmp_dir):
+    import pytest
+
+    from logscope.sources.logs import LogTableSchemaError, read_logs
+
+    logs = read_logs(spark, f"{sf001}/node_logs.parquet")
+    logs.limit(5).write.parquet(f"{tmp_dir}/t")
+    assert read_logs(spark, f"{tmp_dir}/t").count() == 5
+    logs.limit(5).drop("pid").write.mode("append").parquet(f"{tmp_dir}/t")
+    with pytest.raises(LogTableSchemaError, match="missing column pid"):
+        read_logs(spark, f"{tmp_dir}/t")
+
+
+def test_date_range_reads_dated_folders_in_place(spark, sf001, tmp_dir):
+    from logscope import jobs
+    from logscope.sources.logs import laid_out_by_date, read_logs, write_logs
+
+    write_logs(read_logs(spark, f"{sf001}/node_logs.parquet"), f"{tmp_dir}/node_logs.parquet", by_date=True)
+    assert laid_out_by_date(spark, f"{tmp_dir}/node_logs.parquet") == f"{tmp_dir}/node_logs.parquet"
+    copy = laid_out_by_date(spark, f"{sf001}/node_logs.parquet")
+    assert copy == laid_out_by_date(spark, f"{sf001}/node_logs.parquet")
+    own = jobs.logs_in_date_range(spark, tmp_dir)
+    assert "PartitionFilters: [isnotnull(log_date" in own._jdf.queryExecution().executedPlan().toString()
+    assert own.count() == jobs.logs_in_date_range(spark, sf001).count() > 0
+
+
+def test_converting_no_lines_gives_an_empty_table(spark, tmp_dir):
+    from logscope import jobs
+    from logscope.schema import RAW_SCHEMA
+
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{tmp_dir}/syslog_lines.parquet")
+    assert jobs.convert_logs(spark, tmp_dir).count() == jobs.convert_logs_by_date(spark, tmp_dir).count() == 0

@@ -78,20 +78,30 @@ def test_late_lines_are_late(spark, sf001):
         assert delay > 3600 and r.delay_s == int(delay // 1)
 
 
-def test_stream_session_pairs_are_batch_pairs(spark, sf001, tmp_dir):
-    """Every pair the streaming join emits is a pair of the batch pairing over the feed."""
+def test_stream_sessions_are_all_batch_sessions(spark, sf001, tmp_dir):
+    """Sessions counted over the feed pair as in batch, unclosed ones included, from a file or a folder."""
+    from logscope import jobs
     from logscope.plans.sessions import root_session_durations
 
     feed = read_feed(spark, f"{sf001}/syslog_feed.parquet")
-    out, ckpt = f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
-    rows = streaming.session_durations(feed_stream(spark, sf001, pattern="syslog_feed.parquet"))
-    streaming.start_files(rows, out, ckpt).awaitTermination()
-    streamed = spark.read.schema(rows.schema).parquet(out)
-    matched = Counter(
-        tuple(r) for r in streamed.filter(F.col("logout_time").isNotNull()).drop("log_date").collect()
-    )
     batch = Counter(tuple(r) for r in root_session_durations(parse_feed(feed)).collect())
-    assert matched and not (matched - batch)
+    # By arrival, so that late lines come in later files.
+    feed.repartitionByRange(5, "arrived_at").write.parquet(f"{tmp_dir}/syslog_feed.parquet")
+    for dataset in (sf001, tmp_dir):
+        streamed = Counter(tuple(r) for r in jobs.stream_root_session_durations(spark, dataset).drop("log_date").collect())
+        assert streamed == batch and any(row[4] is None for row in batch)
+    assert jobs.stream_convert_logs(spark, tmp_dir).count() == feed.count()
+
+
+def test_a_damaged_epoch_does_not_stop_a_stream(spark):
+    """The lines are made up for the test."""
+    import datetime as dt
+
+    from logscope.schema import FEED_SCHEMA
+
+    lines = [f"- {e} 2026.01.05 n1 Jan 5 01:00:00 n1/n1 kernel: up" for e in ("1767571200", "1767571200000000")]
+    feed = spark.createDataFrame([(i, 0, dt.datetime(2026, 1, 6), v) for i, v in enumerate(lines)], FEED_SCHEMA)
+    assert [r.msg_id for r in streaming.late_lines(feed).collect()] == [0]
 
 
 def test_event_time_windows_with_a_watermark(spark, sf001, tmp_dir):
@@ -107,63 +117,6 @@ def test_event_time_windows_with_a_watermark(spark, sf001, tmp_dir):
     assert unbounded.schema == bounded.schema
 
 
-def test_stream_sessions_emit_opens_that_never_close(spark, tmp_dir):
-    """An open without a close is emitted once later lines move the watermark past it.
-
-    The feed lines here are made up for the test.
-    """
-    import datetime as dt
-
-    from logscope.schema import FEED_SCHEMA
-
-    def line(epoch: int, pid: int, date: str, clock: str, text: str) -> str:
-        return f"- {epoch} {date} n1 Jan 5 {clock} n1/n1 sshd(pam_unix)[{pid}]: {text}"
-
-    day = 1767571200  # 2026-01-05 00:00:00 UTC
-    first = [
-        (1, 0, dt.datetime(2026, 1, 5, 1), line(day + 3600, 42, "2026.01.05", "01:00:00", "session opened for user root by uid 0")),
-        (2, 0, dt.datetime(2026, 1, 5, 2), line(day + 7200, 43, "2026.01.05", "02:00:00", "session opened for user root by uid 0")),
-        (3, 0, dt.datetime(2026, 1, 5, 2), line(day + 7260, 43, "2026.01.05", "02:01:00", "session closed for user root")),
-    ]
-    # Sessions five days later move both sides' event-time watermarks.
-    later = [
-        (4, 0, dt.datetime(2026, 1, 10), line(day + 5 * 86400, 44, "2026.01.10", "00:00:00", "session opened for user root by uid 0")),
-        (5, 0, dt.datetime(2026, 1, 10), line(day + 5 * 86400 + 60, 44, "2026.01.10", "00:01:00", "session closed for user root")),
-    ]
-    src, out, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
-    spark.createDataFrame(first, FEED_SCHEMA).coalesce(1).write.parquet(f"{src}/part1")
-    rows = streaming.session_durations(feed_stream(spark, f"{src}/*"))
-    streaming.start_files(rows, out, ckpt).awaitTermination()
-    emitted = spark.read.schema(rows.schema).parquet(out)
-    # Before later lines arrive, only the closed session is out.
-    assert sorted((r.pid, r.logout_time) for r in emitted.collect()) == [(43, "02:01:00")]
-    spark.createDataFrame(later, FEED_SCHEMA).coalesce(1).write.parquet(f"{src}/part2")
-    # A running query (not a one-off catch-up) also runs the batch without new data
-    # in which the advanced watermark evicts and emits the unclosed open.
-    query = streaming.start_files(
-        streaming.session_durations(feed_stream(spark, f"{src}/*")), out, ckpt, trigger={"processingTime": "1 second"}
-    )
-    import time
-
-    def unclosed_emitted() -> bool:
-        out_rows = spark.read.schema(rows.schema).parquet(out).filter("pid = 42").count()
-        return out_rows > 0
-
-    try:
-        query.processAllAvailable()
-        deadline = time.monotonic() + 60
-        while not unclosed_emitted() and time.monotonic() < deadline:
-            time.sleep(1)
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    got = sorted(
-        (r.pid, r.login_time, r.logout_time, r.duration_s)
-        for r in spark.read.schema(rows.schema).parquet(out).collect()
-    )
-    assert got == [(42, "01:00:00", None, None), (43, "02:00:00", "02:01:00", 60), (44, "00:00:00", "00:01:00", 60)]
-
-
 def test_changelog_sink_is_idempotent_per_batch(spark, tmp_dir):
     """Replaying a batch replaces it; the latest batch wins per key; no batch gives no rows."""
     from logscope.streaming.sinks import changelog_sink
