@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
-    return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    smallest = links.select("dst", "dst").distinct()
+    return links.union(smallest).toDF("node", "component")
 
 
 def _settle(links: DataFrame) -> tuple[DataFrame, tuple]:

@@ -110,7 +110,8 @@ def benchmark_overlap(
     items = stored(items.where(F.size("words") > 0).distinct().withColumn("item", F.xxhash64("item_id", "words")), "items")
     found = candidates(stored(rare_pairs(items, words, window), "rare-pairs"), words)
     listed = found.join(items, "item").groupBy("doc").agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("found"))
-    joined = source.join(stored(listed, "candidates"), "doc", "left")
+    # Candidates grow with the documents, so both sides are shuffled whatever their size today.
+    joined = source.join(stored(listed, "candidates").hint("merge"), "doc", "left")
 
     def occurrences(own: Column) -> Column:
         """Per candidate its item and the document positions of its matching windows."""

@@ -181,7 +181,8 @@ def drop_near_duplicates(
     groups = near_duplicates(docs, shingle, distance, id_col, text_col).where(F.col(id_col).isNotNull())
     others = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     repeated = groups.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).count().where("count > 1").select(id_col)
-    others, repeated = stored(others, "copies"), stored(repeated, "repeated-ids")
+    # Copies grow with the documents, so both sides are shuffled whatever their size today.
+    others, repeated = stored(others, "copies").hint("merge"), stored(repeated, "repeated-ids")
     left = docs.join(others, id_col, "left_anti")
     once = left.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
     return left.join(repeated, id_col, "left_anti").union(once).select(*docs.columns)
