@@ -10,14 +10,15 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
+from bisect import bisect_left
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words and pieces kept by one Python worker before it starts afresh.
-KEPT_WORDS = 400_000
+#: Words and pieces that one Python worker keeps at most, and texts that it splits at a time.
+KEPT_WORDS, TEXTS = 700_000, 500
 #: Unicode's White_Space characters, which separate pieces.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Marks the end of a word between piece ids.
@@ -40,6 +41,11 @@ def _piece_pattern() -> re.Pattern:
     return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|\n|[{letters}]+|[{numbers}]|[^{SPACE}{letters}{numbers}]+")
 
 
+def _spells_itself(piece: str) -> bool:
+    """Whether the byte alphabet leaves ``piece`` as it is."""
+    return piece.isascii() and piece.isprintable()
+
+
 class WordEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers."""
 
@@ -59,35 +65,43 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; NULL counts as empty."""
+        return [ids for at in range(0, len(texts), TEXTS) for ids in self._encode(texts[at : at + TEXTS])]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         self._learn(list(set(chain.from_iterable(split)).difference(self.words)))
         known = self.words
         ids = [b"".join([known[word] for word in words]) for words in split]
+        # The words met first are mostly the frequent ones.
         if len(self.words) > KEPT_WORDS:
-            self.words, self.pieces = {}, {"\n": END}
+            self.words = dict(islice(self.words.items(), KEPT_WORDS // 2))
+        if len(self.pieces) > KEPT_WORDS:
+            self.pieces = dict(islice(self.pieces.items(), KEPT_WORDS // 2))
         return ids
 
     def _learn(self, words: list[str]) -> None:
-        plain = []
-        for word in words:
-            if any(token in word for token in self.special):
+        text = "\n".join(words)
+        if any(token in text for token in self.special):
+            for word in [w for w in words if any(token in w for token in self.special)]:
                 self.words[word] = np.array(self.full.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            else:
-                plain.append(word)
-        if not plain:
+            words = [w for w in words if w not in self.words]
+            text = "\n".join(words)
+        if not words:
             return
         # Lower-casing goes letter by letter, so a final sigma keeps its usual form.
-        text = unicodedata.normalize("NFC", "\n".join(plain)).replace("Σ", "σ").lower()
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         found = _piece_pattern().findall(text)
-        new = list(set(found).difference(self.pieces))
+        new = sorted(set(found).difference(self.pieces), key=_spells_itself)
         if new:
-            ids = np.array(self.bare.encode_batch_fast([self._letters(new)], add_special_tokens=False)[0].ids, "<u4")
+            plain_from = bisect_left(new, True, key=_spells_itself)
+            spelled = " ".join([self._letters(new[:plain_from]), *new[plain_from:]]).lstrip(" ")
+            ids = np.array(self.bare.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
             data = ids.tobytes()
             self.pieces.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
         data = b"".join([self.pieces[piece] for piece in found] + [END])
         ends = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == 2**32 - 1)).tolist()
-        self.words.update(zip(plain, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)), strict=True))
+        self.words.update(zip(words, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)), strict=True))
 
     def _letters(self, pieces: list[str]) -> str:
         return " ".join(pieces).encode().decode("latin-1").translate(self.alphabet)
