@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from logscope.llm.encode import word_encoder
 from logscope.llm.store import stored
 
-#: Pieces of one length that are ranked together.
-RANKED_PIECES = 50_000
+#: Pieces of one length that are ranked together, about.
+RANKED_PIECES = 500
 
 
 @dataclass(frozen=True)
@@ -135,14 +135,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str = "
     return source.mapInArrow(run, f"id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def ranked(pieces: DataFrame, total: int) -> DataFrame:
+def ranked(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     """``pieces`` with ``rank``, from 0 and without gaps among pieces of equal length.
 
     Each length is split by hash into groups of about ``RANKED_PIECES``; the
-    sizes of the groups before give where a group's ranks begin.
+    sizes of the groups before give where a group's ranks begin. ``counts`` has the
+    number of pieces by length.
     """
     columns = ["id", "piece", "start", "ids_crc32"]
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64(*columns), F.lit(1 + total // RANKED_PIECES)))
+    groups = [1 + counts.get(length, 0) // RANKED_PIECES for length in range(max(counts, default=0) + 1)]
+    by_length = F.split(F.lit(",".join(map(str, groups))), ",").cast("array<long>")
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64(*columns), F.get(by_length, F.col("length").cast("int"))))
     sizes = salted.groupBy("length", "salt").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     begins = sizes.select("length", "salt", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin"))
@@ -183,7 +186,7 @@ def pack_documents(
             )
 
     kind = pieces.schema["id"].dataType.simpleString()
-    return ranked(pieces, sum(counts.values())).mapInArrow(
+    return ranked(pieces, counts).mapInArrow(
         place,
         f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
     )
