@@ -65,12 +65,16 @@ def fit_kernel(present: np.ndarray, labels: list[str], landmarks: int = LANDMARK
     and language.
     """
     languages = sorted(set(labels))
-    unit = present.astype(np.float32) / np.sqrt(np.maximum(present.sum(axis=1, dtype=np.float32), 1))[:, None]
-    chosen = unit[:landmarks]
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows.astype(np.float32) / np.sqrt(np.maximum(rows.sum(axis=1, dtype=np.float32), 1))[:, None]
+
+    chosen = unit(present[:landmarks])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    features = (unit @ chosen.T) @ whiten
+    blocks = [unit(present[at : at + BATCH]) @ chosen.T for at in range(0, len(present), BATCH)]
+    features = np.concatenate(blocks) @ whiten
     goal = np.array([[label == language for language in languages] for label in labels], np.float64)
     gram = features.T @ features + ridge * len(labels) * np.eye(features.shape[1])
     solved = np.linalg.solve(gram, features.T @ goal)

@@ -92,6 +92,8 @@ def linked_fingerprints(values: DataFrame, distance: int) -> DataFrame:
     """
     masks, near = variant_masks(distance)
     buckets = 1 + values.count() * (near + len(masks)) // 2 // BUCKET_VARIANTS
+    # Few bytes of fingerprints make many variants, so a task gets no more than it would sort.
+    values = values.select("fingerprint").repartition(buckets, "fingerprint")
     block = max(1, BUCKET_VARIANTS // len(masks))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +140,7 @@ def linked_fingerprints(values: DataFrame, distance: int) -> DataFrame:
             src, dst = pairs[:, 0].copy(), pairs[:, 1].copy()
         return pa.table({"src": src.view(np.int64), "dst": dst.view(np.int64)})
 
-    variants = values.select("fingerprint").mapInArrow(emit, "bucket int, variants binary, flips binary")
+    variants = values.mapInArrow(emit, "bucket int, variants binary, flips binary")
     return variants.groupBy("bucket").applyInArrow(meet, "src long, dst long")
 
 
