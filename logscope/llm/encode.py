@@ -18,7 +18,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words and pieces that one Python worker keeps at most, and texts that it splits at a time.
-KEPT_WORDS, TEXTS = 700_000, 500
+KEPT_WORDS, TEXTS = 500_000, 500
 #: Unicode's White_Space characters, which separate pieces.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Marks the end of a word between piece ids.

@@ -78,7 +78,7 @@ def fit_kernel(present: np.ndarray, labels: list[str], landmarks: int = LANDMARK
     goal = np.array([[label == language for language in languages] for label in labels], np.float64)
     gram = features.T @ features + ridge * len(labels) * np.eye(features.shape[1])
     solved = np.linalg.solve(gram, features.T @ goal)
-    return LanguageModel(languages, (chosen.T @ (whiten @ solved)).astype(np.float32))
+    return LanguageModel(languages, chosen.T @ (whiten @ solved).astype(np.float32))
 
 
 def fit_language_model(

@@ -22,7 +22,7 @@ from logscope.llm.store import stored
 #: Seed of the shingle hash.
 SEED = 42
 #: Variants that one task sorts at a time.
-BUCKET_VARIANTS = 2_000_000
+BUCKET_VARIANTS = 1_000_000
 LANES = np.uint64(0x0101010101010101)
 
 
