@@ -69,7 +69,6 @@ class TemplateIndex:
 
     def best(self, text: str) -> tuple[float, str] | None:
         """The likest template with a coefficient of at least ``least``; ties go to the first name."""
-        # Words of a passage are at least one letter and a space apart; short ones can't have a bigram.
         pairs = bigrams(text)
         if not pairs or len(pairs) > self.longest:
             return None
