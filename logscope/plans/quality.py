@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logscope.functions.clock import epoch_seconds, is_valid_clock, is_valid_date, naive_epoch_seconds
 from logscope.functions.parse import alert_category, is_accepted, parse_frame, token_at
 from logscope.functions.predicates import is_valid_row
-from logscope.plans.sql_fragments import SQL_LOG_COLUMNS, SQL_PARSED_LINES, SQL_TOKEN, SQL_WS
+from logscope.plans.sql_fragments import SQL_LOG_COLUMNS, SQL_PARSED_LINES, SQL_WS
 from logscope.schema import LOG_COLUMNS
 
 #: English month abbreviations, January first, as nodes stamp them.

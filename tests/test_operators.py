@@ -49,5 +49,5 @@ def test_partitioned_table_with_mistyped_file_is_rejected(spark, tmp_dir):
         *[(F.col("id") if c == "pid" else F.lit("x")).alias(c) for c in LOG_COLUMNS if c != "log_date"]
     )
     bad.write.parquet(f"{table}/log_date=2026.01.02")
-    with pytest.raises(Exception):
+    with pytest.raises(LogTableSchemaError):
         read_logs(spark, table)
