@@ -19,6 +19,7 @@ from logscope.operators.sessions import KEY as SESSION_KEY
 from logscope.operators.sessions import pair_all
 from logscope.paths import new_work_dir, table_path
 from logscope.plans import access, failures, hourly, learning, nodes, quality, roots, sessions, templates
+from logscope.sources import log_store
 from logscope.sources.feed import read_feed
 from logscope.sources.logs import convert_logs as _convert, logs_in_date_range as _range
 from logscope.schema import LOG_SCHEMA
@@ -83,6 +84,14 @@ def logs_in_date_range(spark: SparkSession, dataset: str, start: str = "2026.01.
     return _range(spark, laid_out_by_date(spark, table_path(dataset, "node_logs")), start, end)
 
 
+def nightly_log_load(spark: SparkSession, dataset: str) -> DataFrame:
+    """Load the feed into a new store of ``node_logs`` and return its daily node summary."""
+    store = new_work_dir(spark, "log_store")
+    log_store.create_store(logs(spark, dataset), store)
+    log_store.load_feed(feed(spark, dataset), store)
+    return log_store.read_summary(spark, store)
+
+
 def read_log_table(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored log table with its declared schema; fails on a missing or mistyped column."""
     return logs(spark, dataset)
@@ -355,6 +364,11 @@ def alert_incidents(spark: SparkSession, dataset: str, gap_s: int = 3600) -> Dat
     return quality.alert_incidents(lines(spark, dataset), gap_s)
 
 
+def alert_precursors(spark: SparkSession, dataset: str, within_s: int = 3600) -> DataFrame:
+    """Components whose error lines come within an hour before, or after, alerts on the same host."""
+    return quality.alert_precursors(lines(spark, dataset), within_s)
+
+
 def duplicate_lines(spark: SparkSession, dataset: str) -> DataFrame:
     """Raw lines occurring more than once, with their occurrences."""
     return quality.duplicate_lines(lines(spark, dataset))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from logscope.functions.clock import epoch_seconds, is_valid_clock, is_valid_date, naive_epoch_seconds
 from logscope.functions.parse import alert_category, is_accepted, parse_frame, token_at
-from logscope.functions.predicates import is_valid_row
-from logscope.plans.sql_fragments import SQL_LOG_COLUMNS, SQL_PARSED_LINES, SQL_WS
+from logscope.functions.predicates import is_error, is_valid_row
+from logscope.plans.sql_fragments import SQL_IS_ERROR, SQL_LOG_COLUMNS, SQL_PARSED_LINES, SQL_WS
 from logscope.schema import LOG_COLUMNS
 
 #: English month abbreviations, January first, as nodes stamp them.
@@ -74,6 +74,59 @@ def alert_incidents(raw: DataFrame, gap_s: int = 3600) -> DataFrame:
     )
 
 
+def alert_precursors(raw: DataFrame, within_s: int = 3600) -> DataFrame:
+    """Per alert category and component: alerts with error lines of it shortly before, and after, on their host.
+
+    Time is cut into spans of ``within_s`` seconds. An alert needs only the first
+    and last error of its own span and of the two beside it, so a burst of errors
+    is one row per span and no alert meets single lines. Lines without a time of
+    1 to 18 digits, and alerts without a host, are left out.
+    """
+    category = alert_category("value")
+    time = F.coalesce("epoch", token_at("value", 1))
+    events = (
+        parse_frame(raw, "value", keep=["value"])
+        .filter(category.isNotNull() | is_error())
+        .select(category.alias("category"), "component", F.coalesce("host", token_at("value", 3)).alias("_host"), time.alias("_time"))
+        .filter(F.col("_host").isNotNull() & F.col("_time").rlike(r"^[0-9]{1,18}\z"))
+        .groupBy("category", "component", "_host", F.col("_time").cast("long").alias("_time"))
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_span", F.col("_time") - F.col("_time") % within_s)
+        .checkpoint()
+    )
+    alerts = events.filter(F.col("category").isNotNull()).drop("component")
+    spans = (
+        events.filter(F.col("category").isNull())
+        .groupBy("_host", "component", "_span")
+        .agg(F.min("_time").alias("_first"), F.max("_time").alias("_last"))
+    )
+    shift = F.col("_shift")
+    around = (
+        spans.withColumn("_shift", F.explode(F.array(*[F.lit(k * within_s) for k in (-1, 0, 1)])))
+        .groupBy("_host", "component", (F.col("_span") + shift).alias("_span"))
+        .agg(
+            F.max(F.when(shift > 0, F.col("_last"))).alias("_last_earlier"),
+            F.min(F.when(shift == 0, F.col("_first"))).alias("_first"),
+            F.max(F.when(shift == 0, F.col("_last"))).alias("_last"),
+            F.min(F.when(shift < 0, F.col("_first"))).alias("_first_later"),
+        )
+    )
+    at = F.col("_time")
+    before = (F.col("_first") < at) | (F.col("_last_earlier") >= at - within_s)
+    after = (F.col("_last") > at) | (F.col("_first_later") <= at + within_s)
+    counts = (
+        alerts.join(around, ["_host", "_span"])
+        .groupBy("category", "component")
+        .agg(
+            F.coalesce(F.sum(F.when(before, F.col("_lines"))), F.lit(0)).alias("before_count"),
+            F.coalesce(F.sum(F.when(after, F.col("_lines"))), F.lit(0)).alias("after_count"),
+        )
+        .filter("before_count > 0 or after_count > 0")
+    )
+    totals = alerts.groupBy("category").agg(F.sum("_lines").alias("alert_count"))
+    return counts.join(totals, "category").select("category", "component", "alert_count", "before_count", "after_count")
+
+
 def duplicate_lines(raw: DataFrame) -> DataFrame:
     """Distinct raw lines occurring at least twice, with their number of occurrences."""
     return (
@@ -182,6 +235,23 @@ SELECT category, count(*) AS line_count, count(DISTINCT host) AS host_count
 FROM a WHERE category <> '' GROUP BY category
 """
 
+ALERT_PRECURSORS_SQL = f"""{SQL_PARSED_LINES}, a AS (
+  SELECT row_number() OVER () AS id, category, host, CAST(t AS BIGINT) AS t FROM (
+    SELECT regexp_extract(value, '^([A-Z][A-Z0-9_]*){SQL_WS}', 1) AS category,
+           string_split_regex(value, '{SQL_WS}+')[2] AS t, string_split_regex(value, '{SQL_WS}+')[4] AS host
+    FROM syslog_lines
+  ) WHERE category <> '' AND host <> '' AND regexp_matches(t, '^[0-9]{{1,18}}$')
+), e AS (
+  SELECT DISTINCT host, component, CAST(epoch AS BIGINT) AS t FROM parsed
+  WHERE label IS NOT NULL AND {SQL_IS_ERROR} AND regexp_matches(epoch, '^[0-9]{{1,18}}$')
+), near AS (
+  SELECT a.id, a.category, e.component, bool_or(e.t < a.t) AS earlier, bool_or(e.t > a.t) AS later
+  FROM a JOIN e ON a.host = e.host AND e.t BETWEEN a.t - 3600 AND a.t + 3600 AND e.t <> a.t GROUP BY ALL
+), totals AS (SELECT category, count(*) AS alert_count FROM a GROUP BY category)
+SELECT category, component, alert_count, count(*) FILTER (WHERE earlier) AS before_count, count(*) FILTER (WHERE later) AS after_count
+FROM near JOIN totals USING (category) GROUP BY ALL
+"""
+
 DUPLICATE_LINES_SQL = """
 SELECT value, count(*) AS occurrences FROM syslog_lines GROUP BY value HAVING count(*) >= 2
 """

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from logscope.functions.predicates import is_cron, is_cron_component, is_error, is_failure, on_day
-from logscope.plans import failures, hourly, nodes, roots
-from tests.conftest import log_df
+from logscope.plans import failures, hourly, nodes, quality, roots
+from tests.conftest import log_df, raw_df
 
 
 def rows(df, *order):
@@ -180,3 +180,20 @@ def test_reports_by_hand(spark):
     assert got(quality.date_field_mismatches(logs), "log_date", "day_of_month", "line_count") == [("2026.01.05", 6, 1)]
     assert got(nodes.relay_traffic(logs), "relay", "line_count") == [("relay1", 1)]
     assert access.ssh_auth_by_user(logs).count() == 0
+
+
+def test_alert_precursors_count_each_alert_once_and_stop_after_an_hour(spark):
+    def error(time, host="n1", tag="sshd"):
+        return f"- {time} 2026.01.12 {host} Jan 12 00:03:46 {host}/{host} {tag}: error: aborted"
+
+    lines = [
+        "HW_ECC 10000 2026.01.12 n1 text",
+        "HW_ECC 10000 2026.01.12 n1 text",
+        "HW_ECC 90000 2026.01.12 n1 text",
+        "HW_ECC 10000",
+        error(6400), error(6401), error(9999),  # before, the first of them by exactly an hour
+        error(10000, tag="same"), error(6399, tag="early"), error(13600, tag="late"), error(13601, tag="later"),
+        error(9999, host="n2", tag="elsewhere"),
+    ]
+    out = rows(quality.alert_precursors(raw_df(spark, lines)), "component")
+    assert out == [("HW_ECC", "late", 3, 0, 2), ("HW_ECC", "sshd", 3, 2, 0)]
