@@ -89,19 +89,29 @@ class WordEncoder:
         if not words:
             return
         # Lower-casing goes letter by letter, so a final sigma keeps its usual form.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        found = _piece_pattern().findall(text)
-        new = sorted(set(found).difference(self.pieces), key=_spells_itself)
-        if new:
-            plain_from = bisect_left(new, True, key=_spells_itself)
-            spelled = " ".join([self._letters(new[:plain_from]), *new[plain_from:]]).lstrip(" ")
-            ids = np.array(self.bare.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4")
-            ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-            data = ids.tobytes()
-            self.pieces.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
-        data = b"".join([self.pieces[piece] for piece in found] + [END])
-        ends = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == 2**32 - 1)).tolist()
-        self.words.update(zip(words, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)), strict=True))
+        forms = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split("\n")
+        # A word of letters is one piece, so only the others need the pattern.
+        whole = {word: form for word, form in zip(words, forms, strict=True) if form.isalpha()}
+        mixed = [(word, form) for word, form in zip(words, forms) if word not in whole]
+        found = _piece_pattern().findall("\n".join([form for _, form in mixed]))
+        self._learn_pieces({*found, *whole.values()}.difference(self.pieces))
+        self.words.update(zip(whole, map(self.pieces.__getitem__, whole.values())))
+        if mixed:
+            data = b"".join([self.pieces[piece] for piece in found] + [END])
+            ends = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == 2**32 - 1)).tolist()
+            ids = (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))
+            self.words.update(zip([word for word, _ in mixed], ids, strict=True))
+
+    def _learn_pieces(self, pieces: set[str]) -> None:
+        if not pieces:
+            return
+        new = sorted(pieces, key=_spells_itself)
+        plain_from = bisect_left(new, True, key=_spells_itself)
+        spelled = " ".join([self._letters(new[:plain_from]), *new[plain_from:]]).lstrip(" ")
+        ids = np.array(self.bare.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        self.pieces.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
     def _letters(self, pieces: list[str]) -> str:
         return " ".join(pieces).encode().decode("latin-1").translate(self.alphabet)
