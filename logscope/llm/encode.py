@@ -54,7 +54,8 @@ class WordEncoder:
         self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
         self.bare = Tokenizer(self.full.model)
         self.bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
-        self.ends = np.zeros(self.full.get_vocab_size(), bool)
+        self.size = self.full.get_vocab_size()
+        self.ends = np.zeros(self.size, bool)
         self.ends[[i for word, i in self.full.get_vocab().items() if word.endswith("</w>")]] = True
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible and b != 32]

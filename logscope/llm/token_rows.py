@@ -63,6 +63,11 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
+def id_type(count: int) -> np.dtype:
+    """The smallest little-endian unsigned integers that tell ``count`` values apart."""
+    return np.min_scalar_type(count - 1).newbyteorder("<")
+
+
 def packed_rows(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -71,9 +76,10 @@ def packed_rows(
     Each document's ids end with id 0. Longer documents are cut into full pieces
     and a rest, so nothing is lost. Per row: ``doc_ids`` and ``piece_starts`` (the
     document and first token of every segment), ``segment_ends`` (cumulative
-    lengths, from 0), ``input_ids`` and ``position_ids`` (unsigned 32-bit
-    little-endian integers; positions restart at every segment). NULL and empty texts give one token. Tasks pack their
-    own input in blocks, without a shuffle.
+    lengths, from 0), ``input_ids`` and ``position_ids`` (little-endian unsigned
+    integers as ``id_type`` gives for the vocabulary and the capacity; positions
+    restart at every segment). NULL and empty texts give one token. Tasks pack
+    their own input in blocks, without a shuffle.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,13 +90,13 @@ def packed_rows(
                 held += [(doc, c // 4, ids[c : c + 4 * capacity]) for c in range(0, len(ids), 4 * capacity)]
                 size += len(ids) // 4
                 if size >= BLOCK_TOKENS:
-                    yield from matrix(held)
+                    yield from matrix(held, id_type(encoder.size))
                     held, size = [], 0
-        yield from matrix(held)
+        yield from matrix(held, id_type(encoder.size))
 
-    def matrix(pieces: list[tuple]) -> Iterator[pa.RecordBatch]:
+    def matrix(pieces: list[tuple], ids_as: np.dtype) -> Iterator[pa.RecordBatch]:
         rows = best_fit_decreasing([len(ids) // 4 for _, _, ids in pieces], capacity)
-        counter = np.arange(capacity, dtype="<u4")
+        counter = np.arange(capacity, dtype=id_type(capacity))
         for at in range(0, len(rows), 512):
             own = [[pieces[i] for i in row] for row in rows[at : at + 512]]
             yield pa.RecordBatch.from_arrays(
@@ -98,7 +104,7 @@ def packed_rows(
                     pa.array([[doc for doc, _, _ in row] for row in own], pa.list_(kind)),
                     pa.array([[start for _, start, _ in row] for row in own], pa.list_(pa.int64())),
                     pa.array([np.cumsum([0, *(len(ids) // 4 for _, _, ids in row)]) for row in own], pa.list_(pa.int32())),
-                    pa.array([b"".join([ids for _, _, ids in row]) for row in own], pa.binary()),
+                    pa.array([np.frombuffer(b"".join([ids for _, _, ids in row]), "<u4").astype(ids_as).tobytes() for row in own], pa.binary()),
                     pa.array([b"".join([counter[: len(ids) // 4].tobytes() for _, _, ids in row]) for row in own], pa.binary()),
                 ],
                 ["doc_ids", "piece_starts", "segment_ends", "input_ids", "position_ids"],

@@ -113,7 +113,7 @@ def test_odd_documents_are_packed_whole(spark, odd_docs, no_docs, tokenizer):
     rows = token_rows.packed_rows(odd_docs, tokenizer, 64).collect()
     parts = defaultdict(list)
     for r in rows:
-        ids, places = np.frombuffer(r.input_ids, "<u4"), np.frombuffer(r.position_ids, "<u4")
+        ids, places = np.frombuffer(r.input_ids, "<u2"), np.frombuffer(r.position_ids, "<u1")
         assert len(ids) == len(places) == r.segment_ends[-1] <= 64
         for doc, start, a, b in zip(r.doc_ids, r.piece_starts, r.segment_ends, r.segment_ends[1:]):
             parts[doc].append((start, ids[a:b].tolist()))
