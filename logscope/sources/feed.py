@@ -31,9 +31,10 @@ def merge_feed_into_logs(spark: SparkSession, feed: DataFrame, table: str) -> in
 
     Returns the number of rows appended.
     """
-    merged_ids = (
-        spark.read.schema(MERGED_SCHEMA).parquet(table).select("msg_id").filter(F.col("msg_id").isNotNull())
-    )
+    ends = feed.agg(F.min("msg_id").alias("first"), F.max("msg_id").alias("last")).first()
+    # Only ids within the feed's own range can match, so the scan skips files and row groups outside it.
+    stored_ids = spark.read.schema(MERGED_SCHEMA).parquet(table).select("msg_id")
+    merged_ids = stored_ids.filter(F.col("msg_id").between(ends["first"], ends["last"]))
     fresh = feed.join(merged_ids, "msg_id", "left_anti")
     rows = parse_frame(fresh, "value", keep=["msg_id"]).select(*LOG_COLUMNS, "msg_id")
     # Materialise the new rows once: they are counted and written from the same files.

@@ -85,6 +85,7 @@ def test_merge_is_idempotent(spark, tmp_dir):
     assert merge_feed_into_logs(spark, feed, table) == 0
     overlap = spark.createDataFrame([(3, 1, t0, "junk"), (4, 1, t0, GOOD)], FEED_SCHEMA)
     assert merge_feed_into_logs(spark, overlap, table) == 1
+    assert merge_feed_into_logs(spark, feed.limit(0), table) == 0
     merged = read_logs(spark, table)
     assert merged.count() == 5
     assert merged.filter(F.col("label").isNull()).count() == 1
