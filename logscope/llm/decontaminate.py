@@ -118,8 +118,10 @@ def benchmark_overlap(
 
         def positions(c: Column) -> Column:
             span = F.least(F.lit(window), F.size(c["words"]))
+            first, last = F.greatest(F.lit(0), -c["shift"]), F.size(c["words"]) - span
+            # Where even the item's last window would begin before the document, none lies in it.
             starts = F.filter(
-                F.sequence(F.greatest(F.lit(0), -c["shift"]), F.greatest(F.size(c["words"]) - span, -c["shift"])),
+                F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>")),
                 lambda s: F.slice(own, s + c["shift"] + 1, span) == F.slice(c["words"], s + 1, span),
             )
             return F.flatten(F.transform(starts, lambda s: F.sequence(s + c["shift"], s + c["shift"] + span - 1)))
