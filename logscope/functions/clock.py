@@ -26,14 +26,13 @@ def is_valid_clock(log_time: Column | str = "log_time") -> Column:
     return F.coalesce(_col(log_time).rlike(CLOCK_PATTERN), F.lit(False))
 
 
-#: The last second of the year 9999; larger epochs are other units or damage.
-LAST_EPOCH = 253_402_300_799
+#: The last epoch second whose hour can still be written as a timestamp.
+LAST_EPOCH = (2**63 - 1) // 1_000_000 - 3600
 
 
 def epoch_seconds(epoch: str = "epoch") -> Column:
-    """The epoch text as a number, NULL unless it is ASCII digits and a time before the year 10000."""
-    seconds = F.when(F.col(epoch).rlike(r"^[0-9]+\z"), F.col(epoch).try_cast("long"))
-    return F.when(seconds <= LAST_EPOCH, seconds)
+    """The epoch text as a number; NULL unless it is ASCII digits that fit 64 bits."""
+    return F.when(F.col(epoch).rlike(r"^[0-9]+\z"), F.col(epoch).try_cast("long"))
 
 
 def hour_of(log_time: Column | str = "log_time") -> Column:

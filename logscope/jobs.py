@@ -55,7 +55,7 @@ def _day_logs(spark: SparkSession, dataset: str, month: str, day: int) -> DataFr
 def _converted(spark: SparkSession, raw: DataFrame, path: str, by_date: bool = False) -> DataFrame:
     """The log table written at ``path`` from ``raw``; an empty one if there are no lines."""
     if _convert(raw, path, by_date=by_date):
-        return read_logs(spark, path)
+        return read_logs(spark, path, validate=False)
     return spark.createDataFrame([], LOG_SCHEMA)
 
 

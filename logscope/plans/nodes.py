@@ -126,6 +126,10 @@ def node_first_last_seen(logs: DataFrame) -> DataFrame:
     )
 
 
+#: The last second of the year 9999; larger epochs are other units or damage.
+LAST_PLAUSIBLE_EPOCH = 253_402_300_799
+
+
 def silent_nodes(logs: DataFrame, min_hours: float = 24.0) -> DataFrame:
     """Nodes whose last line is more than ``min_hours`` older than the newest line of any node.
 
@@ -137,7 +141,7 @@ def silent_nodes(logs: DataFrame, min_hours: float = 24.0) -> DataFrame:
     seen = (
         logs.filter(is_valid_row())
         .groupBy("location")
-        .agg(F.max(epoch_seconds()).alias("_last"))
+        .agg(F.max(F.when(epoch_seconds() <= LAST_PLAUSIBLE_EPOCH, epoch_seconds())).alias("_last"))
         .filter(F.col("_last").isNotNull())
         .checkpoint()
     )

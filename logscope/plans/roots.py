@@ -90,7 +90,8 @@ WITH top AS (
   SELECT hour_of_day, host, session_count FROM ({_opens_sql(where)})
   QUALIFY session_count = max(session_count) OVER (PARTITION BY hour_of_day)
 )
-SELECT h.hour_of_day::INTEGER AS hour_of_day, coalesce(t.host, 'Aucun') AS host,
+SELECT h.hour_of_day::INTEGER AS hour_of_day,
+       CASE WHEN t.hour_of_day IS NULL THEN 'Aucun' ELSE t.host END AS host,
        coalesce(t.session_count, 0)::BIGINT AS session_count
 FROM range(24) AS h(hour_of_day) LEFT JOIN top t ON t.hour_of_day = h.hour_of_day
 """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logscope.functions.clock import epoch_seconds
+from logscope.functions.clock import LAST_EPOCH, epoch_seconds
 from logscope.functions.parse import alert_category
 from logscope.functions.predicates import is_valid_row
 from logscope.operators.sessions import session_times
@@ -24,11 +24,11 @@ CATCH_UP = {"availableNow": True}
 
 
 def _event_time(parsed: DataFrame) -> DataFrame:
-    """Accepted rows whose epoch is a plausible time, with ``event_time`` as a UTC instant."""
+    """Accepted rows whose epoch a timestamp can hold, with ``event_time`` as a UTC instant."""
     return (
         parsed.filter(is_valid_row())
         .withColumn("_epoch", epoch_seconds())
-        .filter(F.col("_epoch").isNotNull())
+        .filter(F.col("_epoch") <= LAST_EPOCH)
         .withColumn("event_time", F.timestamp_seconds("_epoch"))
     )
 

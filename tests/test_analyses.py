@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from logscope import jobs
 from logscope.functions.predicates import is_cron, is_cron_component, is_error, is_failure, on_day
 from logscope.plans import failures, hourly, nodes, quality, roots
 from tests.conftest import log_df, raw_df
@@ -140,7 +141,6 @@ def test_top_k_puts_null_keys_last(spark):
 
 
 def test_hour_reports_are_sorted_by_hour(spark, sf001):
-    from logscope import jobs
 
     for job in [jobs.cron_avg_by_hour, jobs.log_count_by_hour, jobs.log_avg_by_hour, jobs.tied_hosts_by_hour]:
         hours = [r[0] for r in job(spark, sf001).collect()]
@@ -197,3 +197,13 @@ def test_alert_precursors_count_each_alert_once_and_stop_after_an_hour(spark):
     ]
     out = rows(quality.alert_precursors(raw_df(spark, lines)), "component")
     assert out == [("HW_ECC", "late", 3, 0, 2), ("HW_ECC", "sshd", 3, 2, 0)]
+
+
+def test_a_null_host_that_leads_an_hour_stays_null(spark, tmp_dir):
+    opened = {"log_date": "2026.01.12", "month_name": "Jan", "day_of_month": 12, "log_time": "05:00:01", "content": "session opened for user root by uid 0"}
+    log_df(spark, [opened] * 3 + [opened | {"host": "a"}]).write.parquet(f"{tmp_dir}/node_logs.parquet")
+    expected = {(h, None, 3) if h == 5 else (h, "Aucun", 0) for h in range(24)}
+    for report in (jobs.top_root_hosts_by_hour_dense, jobs.top_root_hosts_on_day):
+        assert {tuple(r) for r in report(spark, tmp_dir).collect()} == expected
+    own = jobs.day_report(spark, tmp_dir, "Jan", 12).where("section = 'root_hosts'")
+    assert {(r.hour_of_day, r.name, r.value) for r in own.collect()} == expected

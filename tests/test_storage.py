@@ -140,3 +140,46 @@ def test_converting_no_lines_gives_an_empty_table(spark, tmp_dir):
 
     spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{tmp_dir}/syslog_lines.parquet")
     assert jobs.convert_logs(spark, tmp_dir).count() == jobs.convert_logs_by_date(spark, tmp_dir).count() == 0
+
+
+def _save(rows, path):
+    """Write log rows as one file under a name of our own, as other tools store a table."""
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    kinds = {"pid": pa.int32(), "day_of_month": pa.int32()}
+    schema = pa.schema([(c, kinds.get(c, pa.string())) for c in LOG_COLUMNS])
+    pq.write_table(pa.Table.from_pandas(pd.DataFrame(rows, columns=LOG_COLUMNS), schema, preserve_index=False), path)
+
+
+def test_a_table_replaced_under_the_same_file_name_is_read_anew(spark, tmp_dir):
+    from logscope import jobs
+
+    path = f"{tmp_dir}/node_logs.parquet"
+    row = {"label": "-", "log_date": "2026.01.11", "host": "a"}
+    _save([row] * 3, path)
+    assert jobs.logs_in_date_range(spark, tmp_dir).count() == 3
+    _save([row | {"host": "b"}], path)
+    assert [r.host for r in jobs.logs_in_date_range(spark, tmp_dir).collect()] == ["b"]
+    _save([], path)
+    assert jobs.logs_in_date_range(spark, tmp_dir).count() == 0
+    spark.range(1).toPandas().to_parquet(path)
+    with pytest.raises(LogTableSchemaError, match="missing column pid"):
+        jobs.read_log_table(spark, tmp_dir)
+
+
+def test_one_job_checks_all_files(spark, tmp_dir):
+    from logscope.sources.logs import check_log_schema
+
+    path = f"{tmp_dir}/many"
+    empty = [F.lit(None).cast("int" if c in ("pid", "day_of_month") else "string").alias(c) for c in LOG_COLUMNS]
+    spark.range(300).repartition(300).select(*empty).write.parquet(path)
+    spark.sparkContext.setJobGroup("footers", "")
+    check_log_schema(spark, path)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Listing the files, their version in two steps, and the footers; nothing per file.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("footers")) <= 6
+    spark.range(0, 1, 1, 1).select(*[c for c, name in zip(empty, LOG_COLUMNS) if name != "pid"]).write.mode("append").parquet(path)
+    with pytest.raises(LogTableSchemaError, match="^[^;]*missing column pid$"):
+        read_logs(spark, path)
