@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import decontaminate, host_rules, language, licences, ngram_score, packing, pii, simhash, token_rows, url_filter
+from logscope.llm import decontaminate, host_rules, language, licences, ngram_score, packing, pii, simhash, token_rows, url_filter, warc
+from logscope.llm.store import new_folder
 from logscope.paths import table_path
 
 #: Addresses to take and to leave; the longest rule that fits a page decides.
@@ -100,3 +101,12 @@ def languages(spark: SparkSession, dataset: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out), F.col("doc_id"))
     found = language.identify_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, dataset: str) -> DataFrame:
+    """All pages written to web archives and read back, equal ones as revisits."""
+    folder = new_folder(spark, "archives")
+    pages = _table(spark, dataset, "pages")
+    warc.write_archives(pages, folder)
+    found = warc.read_archives(spark, folder, pages.schema["page_id"].dataType.simpleString())
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

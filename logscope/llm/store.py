@@ -1,18 +1,59 @@
-"""Intermediate tables on the cluster's shared storage."""
+"""Intermediate tables on the cluster's shared storage.
+
+Such a table lives as long as something may read it: to the end of the enclosing
+``temporary`` block, or else of the process that wrote it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import atexit
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from logscope.paths import new_work_dir
 
+#: Folders of this process that are still there, in one list per open block.
+_written: list[list] = [[]]
+
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once under ``spark.checkpoint.dir`` and read it back.
+def new_folder(spark: SparkSession, label: str, outer: bool = False) -> str:
+    """A new folder under ``spark.checkpoint.dir``; with ``outer`` it outlives the innermost ``temporary`` block."""
+    path = new_work_dir(spark, label)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    _written[-2 if outer and len(_written) > 1 else -1].append((files, place))
+    return path
+
+
+def stored(df: DataFrame, label: str, outer: bool = False) -> DataFrame:
+    """Write ``df`` once to a new folder and read it back.
 
     Later stages read the files instead of repeating the work, and a lost
     executor costs only its own tasks.
     """
-    path = new_work_dir(df.sparkSession, label)
+    path = new_folder(df.sparkSession, label, outer)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary() -> Iterator[None]:
+    """Remove the folders that are made inside the block when it ends."""
+    _written.append([])
+    try:
+        yield
+    finally:
+        _remove(_written.pop())
+
+
+def _remove(folders: list) -> None:
+    for files, place in folders:
+        files.delete(place, True)
+
+
+@atexit.register
+def _remove_all() -> None:
+    for folders in _written:
+        _remove(folders)
