@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import decontaminate, host_rules, language, licences, ngram_score, packing, pii, simhash, token_rows, url_filter, warc
+from logscope.llm import decontaminate, host_rules, language, licences, ngram_score, packing, phrases, pii, simhash, token_rows, url_filter, warc
 from logscope.llm.store import new_folder
 from logscope.paths import table_path
 
@@ -110,3 +110,8 @@ def archived_pages(spark: SparkSession, dataset: str) -> DataFrame:
     warc.write_archives(pages, folder)
     found = warc.read_archives(spark, folder, pages.schema["page_id"].dataType.simpleString())
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def collocations(spark: SparkSession, dataset: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(_table(spark, dataset, "documents"))
