@@ -1,130 +1,147 @@
 """Language-model scores from the corpus's own n-gram counts.
 
 Stupid backoff: a word's score is the share of its context's occurrences that it
-follows, or a discounted share of all words if it never follows it elsewhere.
+follows, or a discounted score with a shorter context if it never follows it elsewhere.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
-
-#: Bytes of text per block of documents, and per partition of the count table.
-BLOCK_BYTES, TABLE_BYTES = 12_000_000, 24_000_000
-#: N-grams are known by 56-bit hashes, stored in seven bytes.
-HASH_BITS = 56
-DISCOUNT = 0.4
 
+from logscope.llm.occurrences import BLOCK_WORDS, TASK_BLOCKS, adjacent, by_block, frequent, kept_rows, longer_phrases, packed, unpacked
+from logscope.llm.store import stored, temporary
 
-def _mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F) + second
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ (mixed >> np.uint64(32))
+DISCOUNT = 0.4
 
 
-class Grams:
-    """The words and word pairs of a block of texts as hashes.
+def word_relation(docs: DataFrame) -> DataFrame:
+    """The words of ``docs(id, text)`` in blocks: ``ids``, distinct ``words`` (word, code, n), and ``rows``.
 
-    ``keys`` are the distinct ones in order, ``single`` and ``pair`` say which of
-    them each word is and which it forms with the word before. Key 0 stands for
-    any word.
+    ``rows`` gives for each position the number of the word there from 1, and 0 after each document.
     """
-
-    def __init__(self, texts: list[bytes | None]):
-        words = [(text or b"").lower().split() for text in texts]
-        self.lengths = np.array([len(w) for w in words], np.int64)
-        hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(words)), np.uint64, self.lengths.sum())
-        self.text = np.repeat(np.arange(len(texts)), self.lengths)
-        self.follows = np.append(False, self.text[1:] == self.text[:-1])[: len(hashes)]
-        second = np.flatnonzero(self.follows)
-        grams = np.concatenate([hashes, _mix(hashes[second - 1], hashes[second])]) >> np.uint64(64 - HASH_BITS)
-        self.keys, at, counts = np.unique(np.append(grams, np.uint64(0)), return_inverse=True, return_counts=True)
-        self.counts = counts.astype(np.uint32)
-        self.counts[0] += len(hashes) - 1
-        self.single = at[: len(hashes)]
-        self.pair = np.zeros(len(hashes), np.int64)
-        self.pair[second] = at[len(hashes) : -1]
-
-    def _own(self, gram: np.ndarray) -> np.ndarray:
-        """How often each word's gram occurs in the same text."""
-        _, at, counts = np.unique(self.text * len(self.keys) + gram, return_inverse=True, return_counts=True)
-        return counts[at]
-
-    def scores(self, totals: np.ndarray) -> np.ndarray:
-        """The summed log score of each text, given the corpus count of every key.
-
-        A text's own occurrences don't count as evidence for it. A word that no
-        other text has counts as half an occurrence.
-        """
-        own_single = self._own(self.single)
-        single = totals[self.single] - own_single
-        rest = np.maximum(totals[0] - self.lengths[self.text], 1)
-        score = np.log(np.where(self.follows, DISCOUNT, 1) * np.maximum(single, 0.5) / rest)
-        pair = np.where(self.follows, totals[self.pair] - self._own(self.pair), 0)
-        seen = np.flatnonzero(pair > 0)
-        score[seen] = np.log(pair[seen] / single[seen - 1])
-        return np.bincount(self.text, score, minlength=len(self.lengths))
-
-
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs`` its id, ``n_words``, ``log_score`` and ``mean_log_score``.
-
-    Blocks of documents send their distinct n-grams to the count table, which is
-    partitioned by hash, and get the totals over all documents back. Words are
-    separated by ASCII white space, A-Z is lower-cased. Texts without words,
-    and NULL ones, score 0 with a NULL mean.
+    id_type = docs.schema["id"].dataType.simpleString()
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = count(TaskContext.get().partitionId() << TASK_BLOCKS)
+        code = defaultdict(count(1).__next__)
+        ids, parts, size = [], [], 0
+
+        def block() -> pa.RecordBatch:
+            rows = np.concatenate(parts)
+            found = np.bincount(rows, minlength=len(code) + 1)[1:]
+            words = pa.StructArray.from_arrays(
+                [pa.array(code, pa.binary()), pa.array(code.values(), pa.int32()), pa.array(found, pa.int64())], ["word", "code", "n"]
+            )
+            names = pa.concat_arrays(ids)
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array([next(number)], pa.int64()),
+                    pa.ListArray.from_arrays([0, len(names)], names),
+                    pa.ListArray.from_arrays([0, len(words)], words),
+                    pa.array([packed(rows)], pa.binary()),
+                ],
+                ["block", "ids", "words", "rows"],
+            )
+
+        for batch in batches:
+            first = 0
+            for at, text in enumerate(batch.column(1).to_pylist(), 1):
+                words = (text or b"").lower().split()
+                parts += [np.fromiter(map(code.__getitem__, words), np.uint32, len(words)), np.zeros(1, np.uint32)]
+                size += len(words)
+                if size >= BLOCK_WORDS or at == batch.num_rows:
+                    ids.append(batch.column(0)[first:at])
+                    first = at
+                if size >= BLOCK_WORDS:
+                    yield block()
+                    code = defaultdict(count(1).__next__)
+                    ids, parts, size = [], [], 0
+        if parts:
+            yield block()
+
+    return docs.mapInArrow(blocks, f"block long, ids array<{id_type}>, words array<struct<word: binary, code: int, n: long>>, rows binary")
+
+
+def scores(rows: np.ndarray, totals: list[dict[str, np.ndarray]], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words and the summed log score of each document in a block.
+
+    ``totals`` has for each order the ``code`` and the ``total`` of those n-grams that occur
+    twice or more in all documents, which have ``words`` words. A document's own occurrences don't
+    count as evidence for it. A word that no other document has counts as half an occurrence.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    blocks, table_bits = 1 + size // BLOCK_BYTES, (size // TABLE_BYTES).bit_length()
-    rows = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(text_col).cast("binary").alias("text"),
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"),
-    )
-    kind = rows.schema["id"].dataType.simpleString()
-
-    def ask(table: pa.Table) -> pa.Table:
-        grams = Grams(table["text"].to_pylist())
-        part = (grams.keys >> np.uint64(HASH_BITS - table_bits)).astype(np.int64)
-        parts, starts = np.unique(part, return_index=True)
-        cuts = list(zip(starts, [*starts[1:], len(part)]))
-        short = np.ascontiguousarray(grams.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7])
+    ends = rows == 0
+    doc = np.cumsum(ends) - ends
+    lengths = np.bincount(doc[~ends], minlength=int(ends.sum()))
+    place = np.arange(len(rows)) - np.append(0, np.flatnonzero(ends)[:-1] + 1)[doc]  # in its document
+    score, before = np.zeros(len(rows)), np.zeros(len(rows))
+    at, code, known = np.flatnonzero(~ends), rows[~ends], int(rows.max(initial=0)) + 1
+    for order, found in enumerate(totals, 1):
+        total, number = np.ones(known, np.int64), np.zeros(known, np.int64)
+        total[found["code"]] = found["total"]
+        number[found["code"]] = np.arange(1, len(found["code"]) + 1)
+        _, same, own = np.unique(doc[at] * known + code, return_inverse=True, return_counts=True)
+        elsewhere = total[code] - own[same]
+        if order == 1:
+            score[at] = np.log(np.maximum(elsewhere, 0.5) / np.maximum(words - lengths[doc[at]], 1))
+        else:
+            score[~ends & (place >= order - 1)] += np.log(DISCOUNT)
+            seen = elsewhere > 0
+            score[at[seen] + order - 1] = np.log(elsewhere[seen] / before[at[seen]])
+        before, longer = np.zeros(len(rows)), np.zeros(len(rows), np.int64)
+        before[at], longer[at] = elsewhere, number[code]
+        at, keys = adjacent(longer)
+        keys, code = np.unique(keys, return_inverse=True)
+        known = len(keys)
+    return lengths, np.bincount(doc, score, minlength=len(lengths))
+
+
+def score_documents(docs: DataFrame, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of ``docs`` its id, ``n_words``, ``log_score`` and ``mean_log_score`` with contexts of up to ``order - 1`` words.
+
+    The n-grams of each order are counted over all documents in a table that is partitioned by
+    hash, and the counts are joined to the documents' own n-grams. An n-gram can only occur
+    elsewhere if both n-grams within it do, so others are not looked up. Words are separated by ASCII white
+    space, A-Z is lower-cased. Texts without words, and NULL ones, score 0 with a NULL mean.
+    """
+    with temporary():
+        source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+        relation = stored(word_relation(source), "lm-words", outer=True)
+        asked = relation.select("block", F.explode("words").alias("word"))
+        asked = asked.select((F.shiftleft("block", 32) + F.col("word.code")).alias("place"), "word.word", "word.n")
+        words = asked.agg(F.sum("n")).first()[0] or 0
+        tables, level = [stored(frequent(asked, ["word"], 2), "lm-counts", outer=True)], relation
+        for length in range(2, order + 1):
+            level = stored(kept_rows(level, tables[-1], words=length == 2), "lm-occurrences")
+            tables.append(stored(frequent(longer_phrases(level), ["one", "other"], 2), "lm-counts", outer=True))
+    counts = tables[0].select("place", "total", F.lit(1).alias("order"))
+    for length, table in enumerate(tables[1:], 2):
+        counts = counts.union(table.select("place", "total", F.lit(length)))
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        level, code, total = (found[name].to_numpy() for name in ("order", "code", "total"))
+        totals = []
+        for length in range(1, order + 1):
+            own = np.flatnonzero(level == length)
+            own = own[np.argsort(code[own])]
+            totals.append({"code": code[own], "total": total[own]})
+        sizes, sums = scores(unpacked(block["rows"][0].as_py()), totals, words)
+        mean = np.divide(sums, sizes, out=np.zeros(len(sizes)), where=sizes > 0)
         return pa.table(
-            {
-                "part": pa.array(parts),
-                "block": pa.array([table["block"][0].as_py()] * len(parts), pa.int64()),
-                "keys": pa.array([short[a:b].tobytes() for a, b in cuts], pa.binary()),
-                "counts": pa.array([grams.counts[a:b].tobytes() for a, b in cuts], pa.binary()),
-            }
+            {id_col: block["ids"].combine_chunks().flatten(), "n_words": sizes, "log_score": sums, "mean_log_score": pa.array(mean, mask=sizes == 0)}
         )
 
-    def count(table: pa.Table) -> pa.Table:
-        held = table["keys"].to_pylist()
-        short = np.frombuffer(b"".join(held), np.uint8).reshape(-1, 7)
-        keys = np.zeros((len(short), 8), np.uint8)
-        keys[:, :7] = short
-        _, at = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        totals = np.bincount(at, np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)).astype(np.int64)[at]
-        ends = np.cumsum([len(k) // 7 for k in held])
-        answers = [totals[a:b].tobytes() for a, b in zip([0, *ends], ends)]
-        return pa.table({"part": table["part"], "block": table["block"], "totals": pa.array(answers, pa.binary())})
-
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = Grams(texts["text"].to_pylist())
-        ordered = answers.sort_by("part")["totals"].to_pylist()
-        found = grams.scores(np.frombuffer(b"".join(ordered), np.int64))
-        mean = [s / n if n else None for s, n in zip(found.tolist(), grams.lengths.tolist())]
-        return pa.table({id_col: texts["id"], "n_words": grams.lengths, "log_score": found, "mean_log_score": pa.array(mean, pa.float64())})
-
-    asked = rows.groupBy("block").applyInArrow(ask, "part long, block long, keys binary, counts binary")
-    totals = asked.groupBy("part").applyInArrow(count, "part long, block long, totals binary")
+    kind = source.schema["id"].dataType.simpleString()
     return (
-        rows.groupBy("block")
-        .cogroup(totals.groupBy("block"))
+        relation.select("block", "ids", "rows")
+        .groupBy("block")
+        .cogroup(by_block(counts, "order", "total"))
         .applyInArrow(score, f"`{id_col}` {kind}, n_words long, log_score double, mean_log_score double")
     )

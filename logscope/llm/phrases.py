@@ -18,12 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logscope.llm.occurrences import BLOCK_WORDS, TASK_BLOCKS, frequent, kept_rows, longer_phrases, packed
 from logscope.llm.store import stored, temporary
 
-#: Words per block of a relation, about.
-BLOCK_WORDS = 4_000_000
-#: Bits for the blocks of one task.
-TASK_BLOCKS = 11
 #: A-Z lower-cased, everything that ends a piece as a full stop, tabs as spaces.
 PLAIN = bytes(
     0x2E if chr(b) in ".,;:!?\n\v\f\r" else 0x20 if b == 0x09 else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)
@@ -73,80 +70,6 @@ def word_relation(docs: DataFrame) -> DataFrame:
     return source.mapInArrow(blocks, "block long, words array<struct<lang: string, word: binary, code: int, n: long>>, rows binary")
 
 
-def packed(rows: np.ndarray) -> bytes:
-    """Non-negative integers in as few bytes each as the largest needs, which the first byte tells."""
-    kind = np.min_scalar_type(rows.max(initial=0))
-    return bytes([kind.itemsize]) + rows.astype(kind).tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
-
-
-def adjacent(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge a relation with itself at the next position.
-
-    Returns the positions where a phrase follows another at once, and both phrases' numbers as one key.
-    """
-    at = np.flatnonzero((rows[:-1] > 0) & (rows[1:] > 0))
-    return at, (rows[at] << 32) | rows[at + 1]
-
-
-def longer_phrases(relation: DataFrame) -> DataFrame:
-    """Per block of ``relation(block, grams, rows)`` its distinct phrases of one word more.
-
-    ``code`` numbers them from 0; ``one`` and ``other`` are their first and last words but one, as phrases.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for nth, block in enumerate(batch.column(0).to_pylist()):
-                grams = batch.column(1)[nth].values.to_numpy()
-                keys, found = np.unique(adjacent(unpacked(batch.column(2)[nth].as_py()))[1], return_counts=True)
-                columns = [np.full(len(keys), block), np.arange(len(keys)), grams[(keys >> 32) - 1], grams[(keys & 0xFFFFFFFF) - 1], found]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["block", "code", "one", "other", "n"])
-
-    return relation.select("block", "grams", "rows").mapInArrow(run, "block long, code long, one long, other long, n long")
-
-
-def frequent(phrases: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """The rows of ``phrases`` whose ``keys`` occur ``least`` times over all blocks.
-
-    ``gram``, the phrase's name, is the first block and number that it has anywhere; ``total`` its occurrences.
-    """
-    same = Window.partitionBy(*keys)
-    place = F.shiftleft("block", 32) + F.col("code")
-    counted = phrases.withColumn("place", place).withColumn("total", F.sum("n").over(same)).withColumn("gram", F.min("place").over(same))
-    return counted.where(F.col("total") >= least).drop("n")
-
-
-def kept_rows(relation: DataFrame, found: DataFrame, words: bool) -> DataFrame:
-    """The relation of the phrases in ``found(block, code, gram)``, made from that of their parts.
-
-    With ``words`` the phrases are the single words that ``relation`` itself holds.
-    """
-
-    def keep(old: pa.Table, new: pa.Table) -> pa.Table:
-        if not old.num_rows or not new.num_rows:
-            return pa.table({"block": pa.array([], pa.int64()), "grams": pa.array([], pa.list_(pa.int64())), "rows": pa.array([], pa.binary())})
-        rows = unpacked(old["rows"][0].as_py())
-        if words:
-            at, code, size = slice(None), rows, rows.max(initial=0) + 1
-        else:
-            at, keys = adjacent(rows)
-            known, code = np.unique(keys, return_inverse=True)
-            size = len(known)
-        number = np.zeros(size, np.int64)
-        number[new["code"].to_numpy()] = np.arange(1, new.num_rows + 1)
-        result = np.zeros(len(rows), np.int64)
-        result[at] = number[code]
-        grams = pa.array([new["gram"].to_numpy()], pa.list_(pa.int64()))
-        return pa.table({"block": old["block"], "grams": grams, "rows": pa.array([packed(result)], pa.binary())})
-
-    sides = relation.select("block", "rows").groupBy("block"), found.select("block", "code", "gram").groupBy("block")
-    return sides[0].cogroup(sides[1]).applyInArrow(keep, "block long, grams array<long>, rows binary")
-
-
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times in texts of one language, and all words per language.
 
@@ -155,7 +78,8 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     """
     with temporary():
         relation = stored(word_relation(docs), "words")
-        words = relation.select("block", F.explode("words").alias("word")).select("block", "word.*")
+        words = relation.select("block", F.explode("words").alias("word"))
+        words = words.select((F.shiftleft("block", 32) + F.col("word.code")).alias("place"), "word.lang", "word.word", "word.n")
         sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("size")), "languages", outer=True)
         found = stored(frequent(words, ["lang", "word"], least), "frequent-words")
         total = F.array("total")
