@@ -2,7 +2,8 @@
 
 The index holds where the rarest words of the benchmark occur in the documents.
 Offset-adjusted lists of two rare words of a window are intersected, and what
-remains is compared with the document's own words.
+remains is compared with the document's own words. Where most of an item's rarest
+words stand at about the right distances, a changed copy of it is reported as near.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from logscope.llm.store import stored
 
 #: Everything in ASCII but digits and lower-case letters separates words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Rarest words of an item that a near copy is recognised by, how many of them it must have, and the words that may be missing or added between them.
+NEAR_WORDS, NEAR_FOUND, NEAR_SLACK = 8, 5, 4
 
 
 def word_list(text: Column) -> Column:
@@ -29,7 +32,8 @@ def rare_pairs(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
 
     ``items(item, words)`` comes back with ``pairs``, an array of
     ``(one, other, one_word, other_word)``. Windows with a word that no document
-    has are left out, as they occur nowhere.
+    has are left out, as they occur nowhere. ``rarest`` has the item's
+    ``NEAR_WORDS`` rarest words that documents have, as ``(n, at, word)``.
     """
     places = stored(items.select("item", F.posexplode("words").alias("at", "word")), "benchmark-words")
     found = docs.select(F.explode("words").alias("word"))
@@ -55,11 +59,13 @@ def rare_pairs(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
             F.element_at(two, -1)["word"].alias("other_word"),
         ),
     )
-    return items.join(weighed.select("item", F.array_distinct(pairs).alias("pairs")), "item")
+    counted = F.transform("weighed", lambda x: F.struct(x["n"].alias("n"), x["at"].alias("at"), x["word"].alias("word")))
+    rarest_words = F.slice(F.array_sort(F.filter(counted, lambda x: x["n"] > 0)), 1, NEAR_WORDS)
+    return items.join(weighed.select("item", F.array_distinct(pairs).alias("pairs"), rarest_words.alias("rarest")), "item")
 
 
-def candidates(items: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(doc, item, shift)`` where both rare words of a window stand at the right distance.
+def lined_up(items: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(doc, item, shift, present)``: the places of rare item words that a document has at that shift.
 
     ``shift`` is the document position of the item's first word.
     """
@@ -72,20 +78,36 @@ def candidates(items: DataFrame, docs: DataFrame) -> DataFrame:
             )
         ).alias("entry"),
     )
-    entries = stored(listed.select("item", "entry.*").distinct(), "rare-words")
+    rarest = items.select("item", F.explode("rarest").alias("word")).select("item", "word.at", "word.word")
+    entries = stored(listed.select("item", "entry.*").union(rarest).distinct(), "rare-words")
     postings = docs.select("doc", F.posexplode("words").alias("position", "word")).join(
         entries.select("word").distinct(), "word", "left_semi"
     )
     index = stored(postings, "postings")
-    lined_up = (
-        index.join(entries, "word")
-        .groupBy("doc", "item", (F.col("position") - F.col("at")).alias("shift"))
-        .agg(F.collect_set("at").alias("present"))
-    )
+    shifts = index.join(entries, "word").groupBy("doc", "item", (F.col("position") - F.col("at")).alias("shift"))
+    return stored(shifts.agg(F.collect_set("at").alias("present")), "lined-up-words")
+
+
+def candidates(items: DataFrame, shifts: DataFrame) -> DataFrame:
+    """``(doc, item, shift)`` where both rare words of a window stand at the right distance."""
     complete = F.exists(
         "pairs", lambda p: F.array_contains("present", p["one"]) & F.array_contains("present", p["other"])
     )
-    return lined_up.join(items.select("item", "pairs"), "item").where(complete).select("doc", "item", "shift")
+    return shifts.join(items.select("item", "pairs"), "item").where(complete).select("doc", "item", "shift")
+
+
+def near_copies(items: DataFrame, shifts: DataFrame) -> DataFrame:
+    """``(doc, item)`` where ``NEAR_FOUND`` of the item's rarest words stand at about the right distances.
+
+    Shifts are compared in overlapping ranges of twice ``NEAR_SLACK`` words, so a word
+    left out or added does not part the words before it from those after.
+    """
+    known = items.where(F.size("rarest") >= NEAR_FOUND).select("item", F.col("rarest.at").alias("wanted"))
+    own = shifts.join(known, "item").select("doc", "item", "shift", F.array_intersect("present", "wanted").alias("own")).where(F.size("own") > 0)
+    reach = F.floor(F.col("shift") / NEAR_SLACK)
+    ranges = own.select("doc", "item", F.explode(F.array(reach, reach - 1)).alias("range"), F.explode("own").alias("at"))
+    found = ranges.groupBy("doc", "item", "range").agg(F.count_distinct("at").alias("found"))
+    return found.where(F.col("found") >= NEAR_FOUND).select("doc", "item").distinct()
 
 
 def benchmark_overlap(
@@ -101,15 +123,22 @@ def benchmark_overlap(
     A window is ``window`` consecutive words of an item, or the whole of a shorter
     one. Per row of ``docs``: its id, ``n_words``, ``n_hit`` (words in occurrences),
     ``n_items`` and ``items`` (sorted ids, as strings), and ``contaminated``: at
-    least one word in ``share`` is hit. NULL and empty texts have no words. Items
-    without words match nothing; an item without an id is counted, not listed.
+    least one word in ``share`` is hit. ``near_items`` are the ids of items of which the
+    document has a copy, changed or not, and do not count for the verdict. NULL and empty
+    texts have no words. Items without words match nothing; an item without an id is
+    counted, not listed.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc"))
     words = source.select("doc", word_list(F.col("text")).alias("words"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), word_list(F.col("text")).alias("words"))
     items = stored(items.where(F.size("words") > 0).distinct().withColumn("item", F.xxhash64("item_id", "words")), "items")
-    found = candidates(stored(rare_pairs(items, words, window), "rare-pairs"), words)
-    listed = found.join(items, "item").groupBy("doc").agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("found"))
+    rare = stored(rare_pairs(items, words, window), "rare-pairs")
+    shifts = lined_up(rare, words)
+    exact = candidates(rare, shifts).join(items, "item").select("doc", F.struct("item_id", "words", "shift").alias("exact"))
+    near = near_copies(rare, shifts).join(items, "item").select("doc", F.col("item_id").alias("near"))
+    listed = exact.unionByName(near, allowMissingColumns=True).groupBy("doc").agg(
+        F.collect_list("exact").alias("found"), F.array_sort(F.collect_set("near")).alias("near")
+    )
     # Candidates grow with the documents, so both sides are shuffled whatever their size today.
     joined = source.join(stored(listed, "candidates").hint("merge"), "doc", "left")
 
@@ -140,12 +169,13 @@ def benchmark_overlap(
     hit = F.size(F.array_distinct(F.flatten("judged.hits.hit"))).cast("long")
     names = F.array_sort(F.array_distinct("judged.hits.item_id"))
     return (
-        joined.select("id", judged.alias("judged"))
+        joined.select("id", judged.alias("judged"), "near")
         .select(
             F.col("id").alias(id_col),
             "judged.n_words",
             F.when(F.col("judged.hits").isNull(), 0).otherwise(hit).alias("n_hit"),
             F.coalesce(names, F.array().cast("array<string>")).alias("items"),
+            F.coalesce("near", F.array().cast("array<string>")).alias("near_items"),
         )
         .select(
             id_col,
@@ -154,5 +184,6 @@ def benchmark_overlap(
             F.size("items").cast("long").alias("n_items"),
             "items",
             ((F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+            "near_items",
         )
     )

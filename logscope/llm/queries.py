@@ -61,7 +61,8 @@ def benchmark_contamination(spark: SparkSession, dataset: str) -> DataFrame:
     """The benchmark passages in each document, with a digest of the items' names."""
     found = decontaminate.benchmark_overlap(_table(spark, dataset, "documents"), _table(spark, dataset, "benchmark"))
     digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
-    return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")
+    near = F.array_join("near_items", ",").alias("near_items")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated", near)
 
 
 def host_verdicts(spark: SparkSession, dataset: str) -> DataFrame:
