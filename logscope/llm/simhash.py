@@ -177,14 +177,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
 
-    Of rows that repeat that id one stays. Rows without an id can't be named as
-    copies and stay.
+    Rows are told apart by id and text together. Of those that repeat both one stays;
+    rows without an id stay only where their group has none with one.
     """
-    groups = near_duplicates(docs, shingle, distance, id_col, text_col).where(F.col(id_col).isNotNull())
-    others = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    repeated = groups.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).count().where("count > 1").select(id_col)
+    text_hash = F.xxhash64(id_col, text_col)
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), text_hash.alias("row"))
+    groups = near_duplicates(docs.select(row.alias("row"), F.col(text_col).alias("text")), shingle, distance, "row", "text")
+    groups = stored(groups.select(F.col("row.row").alias("__row"), (F.col("row") == F.col("component_id")).alias("first")), "near-duplicates")
+    others = groups.where("not first").select("__row").distinct()
+    repeated = groups.where("first").groupBy("__row").count().where("count > 1").select("__row")
     # Copies grow with the documents, so both sides are shuffled whatever their size today.
-    others, repeated = stored(others, "copies").hint("merge"), stored(repeated, "repeated-ids")
-    left = docs.join(others, id_col, "left_anti")
-    once = left.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return left.join(repeated, id_col, "left_anti").union(once).select(*docs.columns)
+    others, repeated = stored(others, "copies").hint("merge"), stored(repeated, "repeated-rows")
+    left = docs.withColumn("__row", text_hash).join(others, "__row", "left_anti")
+    once = left.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return left.join(repeated, "__row", "left_anti").union(once).select(*docs.columns)
