@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.functions.predicates import on_day
-from logscope.operators.sessions import KEY as SESSION_KEY
-from logscope.operators.sessions import pair_all
 from logscope.paths import new_work_dir, table_path
 from logscope.plans import access, failures, hourly, learning, nodes, quality, roots, sessions, templates
 from logscope.sources import log_store
@@ -104,7 +102,8 @@ def day_logs(spark: SparkSession, dataset: str, month: str = DAY_MONTH, day: int
 
 def day_report(spark: SparkSession, dataset: str, month: str = "Dec", day: int = 24) -> DataFrame:
     """All single-day reports of one day as one table: section, hour_of_day, name and value."""
-    own = _day_logs(spark, dataset, month, day)
+    # The day's rows are read from the log once and serve all reports.
+    own = _day_logs(spark, dataset, month, day).checkpoint()
     none = F.lit(None)
 
     def section(name: str, rows: DataFrame, hour, label, value: str) -> DataFrame:
@@ -407,6 +406,8 @@ def _stream_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    # Keys live on disk, not in the executors' heap.
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return session
 
 
@@ -417,7 +418,7 @@ def _feed_stream(spark: SparkSession, dataset: str) -> DataFrame:
 def _run_changelog(spark: SparkSession, name: str, updates: DataFrame, keys: list[str]) -> DataFrame:
     out = new_work_dir(spark, name)
     checkpoint = new_work_dir(spark, f"{name}-checkpoint")
-    streaming.start_changelog(updates, out, checkpoint).awaitTermination()
+    streaming.start_changelog(updates, keys, out, checkpoint).awaitTermination()
     return read_latest(spark, out, keys, updates.schema)
 
 
@@ -471,9 +472,11 @@ def stream_late_lines(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stream_root_session_durations(spark: SparkSession, dataset: str) -> DataFrame:
     """Root opens and closes counted continuously over the feed, paired from the latest counts."""
+    out = new_work_dir(spark, "stream_session_times")
+    checkpoint = new_work_dir(spark, "stream_session_times-checkpoint")
     updates = streaming.session_time_updates(_feed_stream(spark, dataset))
-    latest = _run_changelog(spark, "stream_session_times", updates, [*SESSION_KEY, "log_time"])
-    return pair_all(latest.checkpoint())
+    streaming.start_changelog(updates, streaming.SESSION_TIME_KEY, out, checkpoint).awaitTermination()
+    return streaming.session_durations_so_far(spark, out)
 
 
 # --- templates ----------------------------------------------------------------

@@ -113,6 +113,10 @@ def hourly_profiles(logs: DataFrame) -> DataFrame:
     )
 
 
+#: Node profiles that one task holds, about.
+PROFILES_PER_TASK = 50_000
+
+
 def node_activity_clusters(logs: DataFrame, k: int = 4, seed: int = 7, outlier_z: float = 3.0) -> DataFrame:
     """Cluster nodes by the shape of their 24-hour profile (k-means on hourly shares).
 
@@ -122,7 +126,9 @@ def node_activity_clusters(logs: DataFrame, k: int = 4, seed: int = 7, outlier_z
     per node, so the model trains on a table bounded by the number of nodes.
     """
     # In a fixed order and stored, as k-means draws its first centres by partition and row.
-    profiles = hourly_profiles(logs).repartitionByRange(1, "location").sortWithinPartitions("location").checkpoint()
+    profiles = hourly_profiles(logs).checkpoint()
+    parts = 1 + profiles.count() // PROFILES_PER_TASK
+    profiles = profiles.repartition(parts, "location").sortWithinPartitions("location").checkpoint()
     assembled = VectorAssembler(inputCols=[f"h{h}" for h in HOURS], outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
     centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])

@@ -53,23 +53,30 @@ def alert_counts_by_category(raw: DataFrame) -> DataFrame:
 def alert_incidents(raw: DataFrame, gap_s: int = 3600) -> DataFrame:
     """Per category, alerts at most ``gap_s`` seconds apart as one incident, whatever their host.
 
-    Only distinct alert times are put in order, so a burst of lines is one row
-    there. Alert lines without a time of 1 to 18 digits are left out.
+    Only distinct alert times are put in order, one day at a time; the days of a
+    category are then joined at their edges, so no task holds more than a day of it.
+    Alert lines without a time of 1 to 18 digits are left out.
     """
+    time = F.col("_time")
     alerts = (
         raw.select(alert_category("value").alias("category"), token_at("value", 1).alias("_time"), token_at("value", 3).alias("_host"))
         .filter(F.col("category").isNotNull() & F.col("_time").rlike(r"^[0-9]{1,18}\z"))
-        .groupBy("category", F.col("_time").cast("long").alias("_time"), "_host")
+        .groupBy("category", time.cast("long").alias("_time"), "_host")
         .agg(F.count(F.lit(1)).alias("_lines"))
         .checkpoint()
     )
-    in_order = Window.partitionBy("category").orderBy("_time")
-    times = alerts.groupBy("category", "_time").agg(F.sum("_lines").alias("_lines"))
-    starts = F.coalesce(F.col("_time") - F.lag("_time").over(in_order) > gap_s, F.lit(True))
-    marked = times.withColumn("_start", F.when(starts, F.col("_time")))
-    placed = marked.withColumn("start_epoch", F.last("_start", ignorenulls=True).over(in_order))
-    hosts = alerts.join(placed.select("category", "_time", "start_epoch"), ["category", "_time"])
-    return hosts.groupBy("category", "start_epoch").agg(
+    day = ["category", "_day"]
+    in_day, days = Window.partitionBy(*day).orderBy("_time"), Window.partitionBy("category").orderBy("_day")
+    times = alerts.select("category", "_time", (time - time % 86_400).alias("_day")).distinct()
+    edges = times.groupBy(*day).agg(F.max("_time").alias("_last")).select(*day, F.lag("_last").over(days).alias("_before"))
+    gap = time - F.coalesce(F.lag("_time").over(in_day), F.col("_before"))
+    marked = times.join(edges, day).withColumn("_start", F.when(F.coalesce(gap > gap_s, F.lit(True)), time))
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    opened = marked.groupBy(*day).agg(F.max("_start").alias("_opened"))
+    opened = opened.select(*day, F.last("_opened", ignorenulls=True).over(earlier).alias("_open"))
+    start = F.coalesce(F.last("_start", ignorenulls=True).over(in_day), F.col("_open"))
+    placed = marked.join(opened, day).select("category", "_time", start.alias("start_epoch"))
+    return alerts.join(placed, ["category", "_time"]).groupBy("category", "start_epoch").agg(
         F.max("_time").alias("end_epoch"), F.sum("_lines").alias("line_count"), F.countDistinct("_host").alias("host_count")
     )
 

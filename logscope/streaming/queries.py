@@ -7,20 +7,27 @@ streaming DataFrame, so batch and stream results agree by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logscope.functions.clock import LAST_EPOCH, epoch_seconds
 from logscope.functions.parse import alert_category
 from logscope.functions.predicates import is_valid_row
-from logscope.operators.sessions import session_times
+from logscope.operators.sessions import KEY, pair_all, session_times
 from logscope.plans import failures, hourly, nodes
 from logscope.plans.sql_fragments import SQL_HOUR, SQL_IS_ERROR, SQL_LOG_COLUMNS, SQL_WS, sql_parsed
 from logscope.sources.feed import parse_feed
-from logscope.streaming.sinks import changelog_sink
+from logscope.schema import LOG_SCHEMA
+from logscope.streaming.sinks import changelog_sink, read_latest
 
 CATCH_UP = {"availableNow": True}
+#: Key and columns of the running session counts.
+SESSION_TIME_KEY = [*KEY, "log_time"]
+SESSION_TIME_SCHEMA = T.StructType([LOG_SCHEMA[c] for c in SESSION_TIME_KEY]).add("opens", "long").add("closes", "long")
 
 
 def _event_time(parsed: DataFrame) -> DataFrame:
@@ -125,17 +132,26 @@ def start_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None
     )
 
 
-def start_changelog(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into a changelog table at ``path``."""
+def start_changelog(df: DataFrame, keys: Sequence[str], path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run a streaming aggregate with one row per ``keys`` in update mode into a changelog table at ``path``."""
     return (
         df.writeStream.outputMode("update")
-        .foreachBatch(changelog_sink(path))
+        .foreachBatch(changelog_sink(path, keys))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
 
+def session_durations_so_far(spark: SparkSession, path: str) -> DataFrame:
+    """Root sessions among all messages processed so far, from the changelog of :func:`session_time_updates`.
+
+    It can be read at any time while the stream runs: a session has its duration after the
+    micro-batch that brings the close, and a late line corrects it. Open sessions have NULLs.
+    """
+    return pair_all(read_latest(spark, path, SESSION_TIME_KEY, SESSION_TIME_SCHEMA).checkpoint())
+
+
 # --- reference SQL (DuckDB) for the final result over the whole feed -------------
 
 _FEED = sql_parsed("syslog_feed", "msg_id, arrived_at, value")

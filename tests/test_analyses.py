@@ -160,6 +160,22 @@ def test_alert_incidents_by_hand(spark):
     assert got == [("ECC", 5, 5, 1, 0), ("FAN", 100, 3700, 3, 2), ("FAN", 7301, 7301, 1, 1)]
 
 
+def test_alert_incidents_cross_days(spark):
+    """Random made-up alert times against a plain walk through them."""
+    import random
+
+    rng = random.Random(1)
+    times = sorted(rng.choices(range(0, 20 * 86_400, 600), k=500))
+    incidents = []
+    for t in times:
+        if not incidents or t - incidents[-1][1] > 3600:
+            incidents.append([t, t, 0])
+        incidents[-1][1:] = [t, incidents[-1][2] + 1]
+    found = quality.alert_incidents(raw_df(spark, [f"FAN {t} d h1 x" for t in times])).collect()
+    assert sorted([r.start_epoch, r.end_epoch, r.line_count] for r in found) == incidents
+    assert any(start // 86_400 < end // 86_400 for start, end, _ in incidents)
+
+
 def test_reports_by_hand(spark):
     """Small reports with results worked out by hand; the rows are made up for the test."""
     from logscope.plans import access, failures, hourly, nodes, quality

@@ -32,13 +32,13 @@ def test_running_counts_survive_restart(spark, sf001, tmp_dir):
     first.coalesce(1).write.parquet(f"{src}/part1")
     stream = feed_stream(spark, f"{src}/*")
     updates = streaming.log_count_by_hour_updates(stream)
-    streaming.start_changelog(updates, out, ckpt).awaitTermination()
+    streaming.start_changelog(updates, ["hour_of_day"], out, ckpt).awaitTermination()
     mid_result = _counter(read_latest(spark, out, ["hour_of_day"], updates.schema))
     assert mid_result == _counter(hourly.hour_counts(parse_feed(first)))
     # Restart on the same checkpoint: the first file is not read again.
     second.coalesce(1).write.parquet(f"{src}/part2")
-    streaming.start_changelog(streaming.log_count_by_hour_updates(feed_stream(spark, f"{src}/*")), out, ckpt).awaitTermination()
-    streaming.start_changelog(streaming.log_count_by_hour_updates(feed_stream(spark, f"{src}/*")), out, ckpt).awaitTermination()
+    streaming.start_changelog(streaming.log_count_by_hour_updates(feed_stream(spark, f"{src}/*")), ["hour_of_day"], out, ckpt).awaitTermination()
+    streaming.start_changelog(streaming.log_count_by_hour_updates(feed_stream(spark, f"{src}/*")), ["hour_of_day"], out, ckpt).awaitTermination()
     final = _counter(read_latest(spark, out, ["hour_of_day"], updates.schema))
     assert final == _counter(hourly.hour_counts(parse_feed(feed)))
 
@@ -63,7 +63,7 @@ def test_failure_counts_in_small_batches(spark, sf001, tmp_dir):
     feed = read_feed(spark, f"{sf001}/syslog_feed.parquet")
     feed.repartition(4, "shard").write.parquet(src)
     updates = streaming.failures_by_component_updates(feed_stream(spark, src, max_files_per_trigger=1))
-    streaming.start_changelog(updates, out, ckpt).awaitTermination()
+    streaming.start_changelog(updates, ["component"], out, ckpt).awaitTermination()
     got = _counter(read_latest(spark, out, ["component"], updates.schema))
     assert got == _counter(failures.failure_count_by_component(parse_feed(feed)))
     assert spark.read.parquet(out).select("batch_id").distinct().count() >= 2
@@ -110,7 +110,7 @@ def test_event_time_windows_with_a_watermark(spark, sf001, tmp_dir):
     stream = feed_stream(spark, sf001, pattern="syslog_feed.parquet")
     unbounded = streaming.event_time_count_updates(stream)
     bounded = streaming.event_time_count_updates(stream, watermark="400 days")
-    streaming.start_changelog(bounded, out, ckpt).awaitTermination()
+    streaming.start_changelog(bounded, ["window_start", "location"], out, ckpt).awaitTermination()
     got = _counter(read_latest(spark, out, ["window_start", "location"], bounded.schema))
     batch = _counter(streaming.event_time_count_updates(read_feed(spark, f"{sf001}/syslog_feed.parquet")))
     assert got == batch
@@ -124,9 +124,59 @@ def test_changelog_sink_is_idempotent_per_batch(spark, tmp_dir):
     path = f"{tmp_dir}/changelog"
     schema = "component string, failure_count long"
     assert read_latest(spark, path, ["component"], spark.createDataFrame([], schema).schema).count() == 0
-    write = changelog_sink(path)
+    write = changelog_sink(path, ["component"])
     write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
     write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)  # replay after a failure
     write(spark.createDataFrame([("a", 5)], schema), 1)
     latest = read_latest(spark, path, ["component"], spark.createDataFrame([], schema).schema)
     assert sorted(tuple(r) for r in latest.collect()) == [("a", 5), ("b", 2)]
+
+
+def test_old_batches_are_replaced_by_snapshots(spark, tmp_dir):
+    """Counts stay right over replays and snapshots while the folders that are read stay few."""
+    import os
+
+    from logscope.streaming.sinks import changelog_sink
+
+    path, schema = f"{tmp_dir}/changelog", "component string, failure_count long"
+    write, latest = changelog_sink(path, ["component"], every=3), {}
+    for batch in range(14):
+        rows = {f"c{batch % 5}": batch, None: 100 + batch, f"only{batch}": 1}
+        latest |= rows
+        for _ in range(2 if batch in (5, 6) else 1):  # two batches are replayed
+            write(spark.createDataFrame(list(rows.items()), schema), batch)
+        found = read_latest(spark, path, ["component"], spark.createDataFrame([], schema).schema)
+        assert {r.component: r.failure_count for r in found.collect()} == latest
+    assert sorted(f for f in os.listdir(path) if f.startswith("batch_id")) == ["batch_id=10", "batch_id=11", "batch_id=12", "batch_id=13", "batch_id=9"]
+
+
+def test_durations_can_be_read_while_the_stream_runs(spark, tmp_dir):
+    """The lines are made up for the test; the second open arrives after its close."""
+    import datetime as dt
+
+    from logscope.schema import FEED_SCHEMA
+
+    def line(clock: str, event: str, pid: int) -> str:
+        return f"- 1767571200 2026.01.05 n1 Jan 5 {clock} n1/n1 sshd(pam_unix)[{pid}]: session {event} for user root by uid 0"
+
+    def arrive(*lines: str) -> None:
+        rows = [(hash(v), 0, dt.datetime(2026, 1, 6), v) for v in lines]
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/feed")
+        query.processAllAvailable()
+
+    def durations() -> list:
+        found = streaming.session_durations_so_far(spark, f"{tmp_dir}/out").collect()
+        return sorted(((r.pid, r.login_time, r.duration_s) for r in found), key=str)
+
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(f"{tmp_dir}/feed")
+    updates = streaming.session_time_updates(feed_stream(spark, f"{tmp_dir}/feed"))
+    query = streaming.start_changelog(updates, streaming.SESSION_TIME_KEY, f"{tmp_dir}/out", f"{tmp_dir}/ckpt", {"processingTime": "0 seconds"})
+    try:
+        arrive(line("01:00:00", "opened", 7))
+        assert durations() == [(7, "01:00:00", None)]
+        arrive(line("01:02:00", "closed", 7), line("05:00:09", "closed", 8))
+        assert durations() == [(7, "01:00:00", 120)]
+        arrive(line("05:00:00", "opened", 8))
+        assert durations() == [(7, "01:00:00", 120), (8, "05:00:00", 9)]
+    finally:
+        query.stop()
