@@ -16,10 +16,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.occurrences import BLOCK_WORDS, TASK_BLOCKS, adjacent, by_block, frequent, kept_rows, longer_phrases, packed, unpacked
+from logscope.llm.occurrences import TASK_BLOCKS, adjacent, by_block, frequent, kept_rows, longer_phrases, packed, unpacked
 from logscope.llm.store import stored, temporary
 
 DISCOUNT = 0.4
+#: Words per block, about; scoring holds several numbers for each of them.
+BLOCK_WORDS = 1_500_000
 
 
 def word_relation(docs: DataFrame) -> DataFrame:

@@ -42,7 +42,10 @@ def plain_form(url: Column) -> Column:
 
 
 def declared_target(url: Column, html: Column) -> Column:
-    """The absolute address that a page names as canonical or refreshes to, or NULL."""
+    """The absolute address that a page names as canonical or refreshes to, or NULL.
+
+    The name may leave out the scheme, the host, or the folder of the page.
+    """
 
     def first(tag: str, test: str, value: str) -> Column:
         tags = F.filter(F.regexp_extract_all(html, F.lit(f"(?i)<{tag}\\b[^>]*+>"), F.lit(0)), lambda t: t.rlike(test))
@@ -53,8 +56,14 @@ def declared_target(url: Column, html: Column) -> Column:
         first("link", r"(?i)\brel\s*=\s*[\"']?canonical\b", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)"),
         first("meta", r"(?i)http-equiv\s*=\s*[\"']?refresh\b", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)"),
     )
-    return F.when(F.instr(named, "://") > 0, named).when(
-        named.startswith("/") & ~named.startswith("//"), F.concat(F.regexp_extract(url, r"^[^/?#]*://[^/?#]*", 0), named)
+    scheme, origin = F.regexp_extract(url, r"^[^/?#]*:(?=//)", 0), F.regexp_extract(url, r"^[^/?#]*://[^/?#]*", 0)
+    folder = F.regexp_extract(path_of(url), "^.*/", 0)
+    return (
+        F.when(F.instr(named, "://") > 0, named)
+        .when((origin == "") | named.rlike("^(?:[#?]|[A-Za-z][A-Za-z0-9+.-]*:)"), None)
+        .when(named.startswith("//"), F.concat(scheme, named))
+        .when(named.startswith("/"), F.concat(origin, named))
+        .otherwise(F.concat(origin, F.when(folder != "", folder).otherwise("/"), F.regexp_replace(named, r"^(?:\./)+", "")))
     )
 
 
@@ -100,9 +109,9 @@ def judge_urls(
     ruled = stored(matched_rules(urls, rules), "ruled-urls")
     groups = stored(connected_components(links.union(spellings)), "aliases")
     decided = groups.join(ruled, F.col("node") == F.col("url")).groupBy("component").agg(
-        (F.bool_or(F.col("verdict") == "block") & ~F.bool_or(F.col("verdict") == "allow")).alias("blocked")
+        (F.bool_or(F.col("verdict") == "block") & ~F.bool_or(F.col("verdict") == "allow")).alias("__blocked")
     )
-    spread = groups.join(decided.where("blocked"), "component").select(F.col("node").alias("url"), "blocked")
+    spread = groups.join(decided.where("__blocked"), "component").select(F.col("node").alias("url"), "__blocked")
     found = stored(ruled.join(spread, "url", "full"), "url-verdicts").withColumnsRenamed({"url": "__url", "verdict": "__verdict", "rule": "__rule"})
     kept = [c for c in pages.columns if c not in (html_col, "host", "path", "rule", "verdict")]
     return pages.join(found, url == F.col("__url"), "left").select(
@@ -110,5 +119,5 @@ def judge_urls(
         host_of(url).alias("host"),
         path_of(url).alias("path"),
         F.col("__rule").alias("rule"),
-        F.coalesce("__verdict", F.when(F.col("blocked"), "block"), F.lit("allow")).alias("verdict"),
+        F.coalesce("__verdict", F.when(F.col("__blocked"), "block"), F.lit("allow")).alias("verdict"),
     )
