@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 #: Words per block, about.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
 #: Bits for the blocks of one task.
 TASK_BLOCKS = 11
 

@@ -42,14 +42,14 @@ def word_relation(docs: DataFrame) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             rows = np.concatenate(parts)
-            found = np.bincount(rows)
-            words = [
-                {"lang": lang, "word": word, "code": code, "n": int(found[code])}
-                for lang, known in numbers.items() for word, code in known.items() if code
-            ]
-            kind = pa.list_(pa.struct([("lang", pa.string()), ("word", pa.binary()), ("code", pa.int32()), ("n", pa.int64())]))
+            words = [word for known in numbers.values() for word in known]
+            langs = [lang for lang, known in numbers.items() for _ in known]
+            codes = np.fromiter((code for known in numbers.values() for code in known.values()), np.int32, len(words))
+            columns = [pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.array(codes), pa.array(np.bincount(rows, minlength=len(words) + 1)[codes])]
+            found = pa.StructArray.from_arrays(columns, ["lang", "word", "code", "n"]).filter(pa.array(codes > 0))
             return pa.RecordBatch.from_arrays(
-                [pa.array([next(number)], pa.int64()), pa.array([words], kind), pa.array([packed(rows)], pa.binary())], ["block", "words", "rows"]
+                [pa.array([next(number)], pa.int64()), pa.ListArray.from_arrays([0, len(found)], found), pa.array([packed(rows)], pa.binary())],
+                ["block", "words", "rows"],
             )
 
         for batch in batches:

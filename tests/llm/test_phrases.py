@@ -34,7 +34,7 @@ def plain_collocations(rows, least, longest, top):
     return sorted(result)
 
 
-@pytest.mark.parametrize("block_words", [50, 4_000_000])
+@pytest.mark.parametrize("block_words", [50, 2_000_000])
 def test_equals_a_plain_count(spark, monkeypatch, block_words):
     monkeypatch.setattr(phrases, "BLOCK_WORDS", block_words)
     rng = random.Random(3)
