@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 BLOCK_WORDS = 2_000_000
 #: Bits for the blocks of one task.
 TASK_BLOCKS = 11
+#: Phrases that a task passes on at a time.
+SENT_ROWS = 50_000
 
 
 def packed(rows: np.ndarray) -> bytes:
@@ -52,7 +54,9 @@ def longer_phrases(relation: DataFrame) -> DataFrame:
                 grams = batch.column(1)[nth].values.to_numpy()
                 keys, found = np.unique(adjacent(unpacked(batch.column(2)[nth].as_py()))[1], return_counts=True)
                 columns = [(block << 32) + np.arange(len(keys)), grams[(keys >> 32) - 1], grams[(keys & 0xFFFFFFFF) - 1], found]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["place", "one", "other", "n"])
+                found = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["place", "one", "other", "n"])
+                for at in range(0, len(keys), SENT_ROWS):
+                    yield found.slice(at, SENT_ROWS)
 
     return relation.select("block", "grams", "rows").mapInArrow(run, "place long, one long, other long, n long")
 
