@@ -23,13 +23,18 @@ SENT_ROWS = 50_000
 
 
 def packed(rows: np.ndarray) -> bytes:
-    """Non-negative integers in as few bytes each as the largest needs, which the first byte tells."""
+    """Non-negative integers, compressed, as relations of longer phrases are mostly zeros.
+
+    The first byte tells the bytes per number, the next eight the length before compression.
+    """
     kind = np.min_scalar_type(rows.max(initial=0))
-    return bytes([kind.itemsize]) + rows.astype(kind).tobytes()
+    plain = rows.astype(kind).tobytes()
+    return bytes([kind.itemsize]) + len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+    plain = pa.decompress(data[9:], int.from_bytes(data[1:9], "little"), "zstd", asbytes=True)
+    return np.frombuffer(plain, f"u{data[0]}").astype(np.int64)
 
 
 def adjacent(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
