@@ -50,7 +50,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in the training sequences; repeated rows are packed each."""
+    """The token ids of each piece of each document, with their place in the training sequences; repeated rows are packed each."""
     return packing.pack_documents(docs, queries.word_tokenizer(), queries.SEQUENCE)
 
 

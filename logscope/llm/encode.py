@@ -11,10 +11,12 @@ import re
 import sys
 import unicodedata
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words and pieces that one Python worker keeps at most, and texts that it splits at a time.
@@ -118,6 +120,18 @@ class WordEncoder:
         return " ".join(pieces).encode().decode("latin-1").translate(self.alphabet)
 
 
+def few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``TEXTS`` at a time, so that few texts and their ids are held at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
+def id_type(count: int) -> np.dtype:
+    """The smallest little-endian unsigned integers that tell ``count`` values apart."""
+    return np.min_scalar_type(count - 1).newbyteorder("<")
+
+
 @lru_cache(2)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder per Python worker, kept between tasks."""

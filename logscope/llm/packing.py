@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.llm.encode import word_encoder
+from logscope.llm.encode import few_texts, id_type, word_encoder
 from logscope.llm.store import stored
 
 #: Pieces of one length that are ranked together, about.
@@ -105,20 +105,22 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Run]:
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ids plus a closing id 0, cut only where it exceeds ``capacity``.
 
-    Returns per piece the id, ``piece``, ``start`` (tokens before it), ``length``
-    and ``ids_crc32`` of its little-endian unsigned 32-bit ids.
+    Returns per piece the id, ``piece``, ``start`` (tokens before it), ``length``,
+    ``ids_crc32`` of its little-endian unsigned 32-bit ids, and the ``ids`` themselves
+    (little-endian unsigned integers as ``id_type`` gives for the vocabulary).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for batch in batches:
+        ids_as = id_type(encoder.size)
+        for batch in few_texts(batches):
             rows: list[tuple] = []
             for at, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
                 ids += bytes(4)
                 cuts = range(0, len(ids), 4 * capacity)
                 parts = [ids[c : c + 4 * capacity] for c in cuts] if len(cuts) > 1 else [ids]
-                rows += [(at, k, k * capacity, len(p) // 4, zlib.crc32(p)) for k, p in enumerate(parts)]
-            at, piece, start, length, crc = zip(*rows) if rows else ([],) * 5
+                rows += [(at, k, k * capacity, len(p) // 4, zlib.crc32(p), np.frombuffer(p, "<u4").astype(ids_as).tobytes()) for k, p in enumerate(parts)]
+            at, piece, start, length, crc, tokens = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(at, pa.int64())),
@@ -126,13 +128,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str = "
                     pa.array(start, pa.int64()),
                     pa.array(length, pa.int64()),
                     pa.array(crc, pa.int64()),
+                    pa.array(tokens, pa.binary()),
                 ],
-                ["id", "piece", "start", "length", "ids_crc32"],
+                ["id", "piece", "start", "length", "ids_crc32", "ids"],
             )
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+    return source.mapInArrow(run, f"id {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def ranked(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
@@ -160,8 +163,9 @@ def pack_documents(
     """Pack every document into sequences of at most ``capacity`` tokens.
 
     One row per piece: the id, ``piece``, ``start``, ``length``, ``ids_crc32``,
-    ``sequence_id`` and ``offset`` in the sequence; offsets leave no gaps. NULL and
-    empty texts are one piece of one token. Repeated rows are packed each.
+    ``sequence_id``, ``offset`` in the sequence and the token ``ids`` that stand there,
+    as ``token_pieces`` gives them; offsets leave no gaps. NULL and empty texts are one
+    piece of one token. Repeated rows are packed each.
     """
     pieces = stored(token_pieces(docs, tokenizer, capacity, id_col, text_col), "pieces")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
@@ -174,19 +178,13 @@ def pack_documents(
     # One sorted key per run: ranks stay below 2**47, lengths take the bits above.
     keys = (length << 47) + begin
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, rank = (batch.column(name).to_numpy() for name in ("length", "rank"))
-            run = np.searchsorted(keys, (size << 47) + rank, side="right") - 1
-            nth = rank - begin[run]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(name) for name in ("id", "piece", "start", "length", "ids_crc32")]
-                + [pa.array(sequence[run] + nth // each[run]), pa.array(offset[run] + nth % each[run] * size)],
-                [id_col, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"],
-            )
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(size: pa.Array, rank: pa.Array) -> pa.Array:
+        size, rank = size.to_numpy(), rank.to_numpy()
+        run = np.searchsorted(keys, (size << 47) + rank, side="right") - 1
+        nth = rank - begin[run]
+        places = [sequence[run] + nth // each[run], offset[run] + nth % each[run] * size]
+        return pa.StructArray.from_arrays([pa.array(p) for p in places], ["sequence_id", "offset"])
 
-    kind = pieces.schema["id"].dataType.simpleString()
-    return ranked(pieces, counts).mapInArrow(
-        place,
-        f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
-    )
+    placed = ranked(pieces, counts).withColumn("place", place("length", "rank"))
+    return placed.select(F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset", "ids")

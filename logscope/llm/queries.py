@@ -92,7 +92,7 @@ def near_duplicate_groups(spark: SparkSession, dataset: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, dataset: str) -> DataFrame:
     """Where each document goes when all are packed into full training sequences."""
-    return packing.pack_documents(_table(spark, dataset, "documents"), word_tokenizer(), SEQUENCE)
+    return packing.pack_documents(_table(spark, dataset, "documents"), word_tokenizer(), SEQUENCE).drop("ids")
 
 
 def languages(spark: SparkSession, dataset: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from logscope.llm.encode import word_encoder
+from logscope.llm.encode import few_texts, id_type, word_encoder
 
 #: Tokens that a task packs together; more go to the next block.
 BLOCK_TOKENS = 4_000_000
@@ -63,11 +63,6 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
-def id_type(count: int) -> np.dtype:
-    """The smallest little-endian unsigned integers that tell ``count`` values apart."""
-    return np.min_scalar_type(count - 1).newbyteorder("<")
-
-
 def packed_rows(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -84,7 +79,7 @@ def packed_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, held, size = word_encoder(tokenizer), [], 0
-        for batch in batches:
+        for batch in few_texts(batches):
             for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
                 ids += bytes(4)
                 held += [(doc, c // 4, ids[c : c + 4 * capacity]) for c in range(0, len(ids), 4 * capacity)]

@@ -109,6 +109,8 @@ def test_odd_documents_are_packed_whole(spark, odd_docs, no_docs, tokenizer):
             (k, c, len(ids[c : c + 64]), zlib.crc32(np.array(ids[c : c + 64], "<u4").tobytes()))
             for k, c in enumerate(range(0, len(ids), 64))
         ]
+        tokens = {r.piece: np.frombuffer(r.ids, "<u2").tolist() for r in placed if r.doc_id == doc[0]}
+        assert [i for piece in sorted(tokens) for i in tokens[piece]] == list(ids)
     assert len({(r.sequence_id, r.offset) for r in placed}) == len(placed)
     rows = token_rows.packed_rows(odd_docs, tokenizer, 64).collect()
     parts = defaultdict(list)

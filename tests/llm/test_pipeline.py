@@ -65,6 +65,7 @@ def test_the_whole_pipeline(spark, dataset):
     packed = pipeline.run(spark, dataset).collect()
     assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed) == 30 + 7
     assert sum(r.doc_id == 3 for r in packed) == 2
+    assert all(len(r.ids) == 2 * r.length for r in packed)
 
 
 def test_an_empty_table(spark, dataset, tmp_path_factory):
