@@ -39,8 +39,8 @@ LOOSE = {
 CONTEXT = 24
 #: Words that often stand before each kind.
 CUES = {"email": "mail|contact|write|@", "ip": r"\bip\b|host|server|addr", "card": "card|visa|credit|pay", "phone": "tel|phone|call|fax|mobil"}
-#: Confirmed spans, and as many proposals, that the model learns from, about, at most; and the share held out to set thresholds.
-TRAINING_SPANS, HELD_OUT = 5_000, 0.3
+#: Share of the confirmed spans that the model does not learn from, but that set the thresholds.
+HELD_OUT = 0.3
 #: Share of the held-out disguised spans that a kind's threshold lets through, and the least threshold.
 RECALL, LEAST_SCORE = 0.95, 0.5
 
@@ -248,6 +248,9 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     the same places. The proposals that they then find unlikely are taken for harmless
     too, and the trees learn again with these. A kind's threshold lets ``RECALL`` of its
     held-out disguised spans through; a kind without confirmed spans adds nothing.
+
+    All confirmed spans and proposals count. Their features take few different values,
+    so the trees learn from one weighted row for each combination that occurs.
     """
     spans = stored(proposed_spans(docs), "pii-spans")
     result = ["doc", "kind", "start", "end", "valid"]
@@ -256,19 +259,18 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     features = _features()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
 
-    def sample(found: DataFrame) -> DataFrame:
-        """About ``TRAINING_SPANS`` rows, with ``part`` spread evenly from 0 to 1."""
-        place = F.pmod(F.xxhash64("match", "before", "after"), F.lit(1_000_000)) / 1_000_000
-        share = min(1.0, TRAINING_SPANS / max(1, found.count()))
-        return found.withColumn("part", place / share).where("part < 1")
+    def counted(found: DataFrame, *others: str) -> DataFrame:
+        """How many rows (``n``) share each combination of features, kind and ``others``."""
+        return found.withColumns(features).groupBy("kind", *others, *features).agg(F.count("*").alias("n"))
 
     def fitted(examples: DataFrame) -> PipelineModel:
         """Trees for examples of which both labels of a kind weigh the same; None if a label is missing."""
-        sizes = examples.groupBy("kind").agg(F.sum("label").alias("hidden"), F.sum(1 - F.col("label")).alias("open")).collect()
+        hidden, n = F.col("label"), F.col("n")
+        sizes = examples.groupBy("kind").agg(F.sum(hidden * n).alias("hidden"), F.sum((1 - hidden) * n).alias("open")).collect()
         if not all(sum(r[side] for r in sizes) for side in ("hidden", "open")):
             return None
-        each = [F.when((F.col("kind") == r["kind"]) & (F.col("label") == 1), r["open"] / r["hidden"]) for r in sizes if r["hidden"] * r["open"]]
-        weighed = assembler.transform(examples.withColumn("weight", F.coalesce(*each, F.lit(1.0))))
+        each = [F.when((F.col("kind") == r["kind"]) & (hidden == 1), r["open"] / r["hidden"]) for r in sizes if r["hidden"] * r["open"]]
+        weighed = assembler.transform(examples.withColumn("weight", n * F.coalesce(*each, F.lit(1.0))))
         trees = GBTClassifier(maxIter=10, maxDepth=5, seed=1, weightCol="weight").fit(weighed)
         return PipelineModel([assembler, trees])
 
@@ -277,18 +279,20 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 
     if proposals.isEmpty():
         return confirmed
-    chosen = stored(sample(spans.where("valid")), "pii-confirmed")
+    part = F.pmod(F.xxhash64("match", "before", "after"), F.lit(1_000_000)) / 1_000_000
+    chosen = stored(spans.where("valid").withColumn("part", part), "pii-confirmed")
     forms = [(_disguises, 1.0), (_look_alikes, 0.0)]
     made = [made_spans(chosen, form(F.col("kind"), F.col("match"))).withColumn("label", F.lit(label)) for form, label in forms]
-    examples = stored(made[0].unionByName(made[1]).withColumns(features), "pii-examples")
-    training = examples.where(F.col("part") >= HELD_OUT)
+    every = made[0].unionByName(made[1]).withColumn("held", F.col("part") < HELD_OUT)
+    examples = stored(counted(every, "label", "held"), "pii-examples")
+    training = examples.where("not held").drop("held")
     model = fitted(training)
     if model is None:
         return confirmed
-    open_ = scored(model, sample(proposals).withColumn("label", F.lit(0.0)).withColumns(features))
+    open_ = scored(model, counted(proposals.withColumn("label", F.lit(0.0)), "label"))
     model = fitted(stored(training.unionByName(open_.where(F.col("score") < LEAST_SCORE).select(training.columns)), "pii-training"))
-    held = scored(model, examples.where((F.col("part") < HELD_OUT) & (F.col("label") == 1)))
-    lowest = held.groupBy("kind").agg(F.percentile("score", F.lit(1 - RECALL)).alias("least")).collect()
+    held = scored(model, examples.where("held and label = 1"))
+    lowest = held.groupBy("kind").agg(F.percentile("score", F.lit(1 - RECALL), F.col("n")).alias("least")).collect()
     accepted = [(F.col("kind") == r["kind"]) & (F.col("score") >= max(LEAST_SCORE, r["least"])) for r in lowest]
     judged = scored(model, proposals.withColumns(features))
     return confirmed.union(judged.where(reduce(lambda a, b: a | b, accepted, F.lit(False))).select(result))
