@@ -93,9 +93,9 @@ def fit_language_model(
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column(1).to_pylist():
+            for text in batch.column(1):
                 present = np.zeros(SLOTS, bool)
-                mark_ngrams(text, present)
+                mark_ngrams(text.as_py(), present)
                 rows.append(np.packbits(present).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(rows, pa.binary())], ["part", "lang", "present"])
 
@@ -120,14 +120,15 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present = np.zeros((BATCH, SLOTS), bool)
         for batch in batches:
-            texts = batch.column(names.index(text_col)).to_pylist()
+            # One text at a time becomes a Python string, as a whole batch of them would take much memory.
+            texts = batch.column(names.index(text_col))
             found, sure = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            readable = [i for i, text in enumerate(texts) if model and has_letter(text)]
+            readable = [i for i, text in enumerate(texts) if model and has_letter(text.as_py())]
             for at in range(0, len(readable), BATCH):
                 own = readable[at : at + BATCH]
                 present[:] = False
                 for row, i in enumerate(own):
-                    mark_ngrams(texts[i], present[row])
+                    mark_ngrams(texts[i].as_py(), present[row])
                 scores = model.scores(present[: len(own)])
                 for i, best, score in zip(own, scores.argmax(axis=1), scores.max(axis=1)):
                     found[i], sure[i] = model.languages[best], min(1.0, max(0.0, float(score)))
