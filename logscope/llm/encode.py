@@ -1,7 +1,7 @@
 """Token ids of texts, from a tokenizer file of the ``tokenizers`` library.
 
-Most words of a corpus repeat, so ids are kept per white-space-separated word
-and per piece. That gives the tokenizer's own ids when it lower-cases, drops
+Most words of a corpus repeat, so ids are kept per lower-cased word, without the
+signs that close it. That gives the tokenizer's own ids when it lower-cases, drops
 white space and ends each piece with a word-end token.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
@@ -19,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words and pieces that one Python worker keeps at most, and texts that it splits at a time.
+#: Words that one Python worker keeps at most, and texts that it splits at a time.
 KEPT_WORDS, TEXTS = 500_000, 500
 #: Unicode's White_Space characters, which separate pieces.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Marks the end of a word between piece ids.
-END = (2**32 - 1).to_bytes(4, "little")
+#: A sign between a letter or number and a space, which is a piece of its own.
+CLOSING = re.compile(r"[.,;:!?] (?<=[^\W_]..)")
 
 
 @lru_cache(1)
@@ -40,12 +39,7 @@ def _piece_pattern() -> re.Pattern:
             else:
                 runs.append([code, code])
     letters, numbers = ("".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in kinds[k]) for k in "LN")
-    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|\n|[{letters}]+|[{numbers}]|[^{SPACE}{letters}{numbers}]+")
-
-
-def _spells_itself(piece: str) -> bool:
-    """Whether the byte alphabet leaves ``piece`` as it is."""
-    return piece.isascii() and piece.isprintable()
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^{SPACE}{letters}{numbers}]+")
 
 
 class WordEncoder:
@@ -62,62 +56,57 @@ class WordEncoder:
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible and b != 32]
         # The byte alphabet: visible Latin-1 characters stand for themselves, the others for 256 and up.
-        self.alphabet = {b: 256 + hidden.index(b) for b in hidden if b < 32} | {b: 257 + hidden.index(b) for b in hidden if b > 32}
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {"\n": END}
+        self.alphabet = np.arange(256, dtype="<u4")
+        self.alphabet[hidden] = [256 + (b > 32) + at for at, b in enumerate(hidden)]
+        #: Ids of words and of the pieces in them.
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; NULL counts as empty."""
         return [ids for at in range(0, len(texts), TEXTS) for ids in self._encode(texts[at : at + TEXTS])]
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self._learn(list(set(chain.from_iterable(split)).difference(self.words)))
-        known = self.words
+        split = [self._words((text or "").replace("\n", " ")) for text in texts]
+        known = self.known
+        self._learn(list(set(chain.from_iterable(split)).difference(known)))
         ids = [b"".join([known[word] for word in words]) for words in split]
         # The words met first are mostly the frequent ones.
-        if len(self.words) > KEPT_WORDS:
-            self.words = dict(islice(self.words.items(), KEPT_WORDS // 2))
-        if len(self.pieces) > KEPT_WORDS:
-            self.pieces = dict(islice(self.pieces.items(), KEPT_WORDS // 2))
+        if len(known) > KEPT_WORDS:
+            self.known = dict(islice(known.items(), KEPT_WORDS // 2))
         return ids
 
-    def _learn(self, words: list[str]) -> None:
-        text = "\n".join(words)
+    def _words(self, text: str) -> list[str]:
+        """The lower-cased words of ``text``; those with special tokens stay as they are, after a line end."""
         if any(token in text for token in self.special):
-            for word in [w for w in words if any(token in w for token in self.special)]:
-                self.words[word] = np.array(self.full.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            words = [w for w in words if w not in self.words]
-            text = "\n".join(words)
-        if not words:
-            return
+            words = text.split(" ")
+            return ["\n" + w if any(token in w for token in self.special) else self._lower(w) for w in words]
+        return CLOSING.sub(r" \g<0>", self._lower(text)).split(" ")
+
+    def _lower(self, text: str) -> str:
         # Lower-casing goes letter by letter, so a final sigma keeps its usual form.
-        forms = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split("\n")
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+    def _learn(self, words: list[str]) -> None:
         # A word of letters is one piece, so only the others need the pattern.
-        whole = {word: form for word, form in zip(words, forms, strict=True) if form.isalpha()}
-        mixed = [(word, form) for word, form in zip(words, forms) if word not in whole]
-        found = _piece_pattern().findall("\n".join([form for _, form in mixed]))
-        self._learn_pieces({*found, *whole.values()}.difference(self.pieces))
-        self.words.update(zip(whole, map(self.pieces.__getitem__, whole.values())))
-        if mixed:
-            data = b"".join([self.pieces[piece] for piece in found] + [END])
-            ends = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == 2**32 - 1)).tolist()
-            ids = (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))
-            self.words.update(zip([word for word, _ in mixed], ids, strict=True))
+        pieces = set(filter(str.isalpha, words))
+        mixed = [word for word in words if word not in pieces]
+        for word in [w for w in mixed if w.startswith("\n")]:
+            self.known[word] = np.array(self.full.encode(word[1:], add_special_tokens=False).ids, "<u4").tobytes()
+        mixed = [word for word in mixed if not word.startswith("\n")]
+        found = [_piece_pattern().findall(word) for word in mixed]
+        self._learn_pieces(pieces.union(*found).difference(self.known))
+        self.known.update(zip(mixed, [b"".join([self.known[piece] for piece in own]) for own in found]))
 
     def _learn_pieces(self, pieces: set[str]) -> None:
         if not pieces:
             return
-        new = sorted(pieces, key=_spells_itself)
-        plain_from = bisect_left(new, True, key=_spells_itself)
-        spelled = " ".join([self._letters(new[:plain_from]), *new[plain_from:]]).lstrip(" ")
+        new = list(pieces)
+        letters = np.frombuffer(" ".join(new).encode(), "u1")
+        spelled = self.alphabet[letters].tobytes().decode("utf-32-le")
         ids = np.array(self.bare.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
         data = ids.tobytes()
-        self.pieces.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
-
-    def _letters(self, pieces: list[str]) -> str:
-        return " ".join(pieces).encode().decode("latin-1").translate(self.alphabet)
+        self.known.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
 
 def few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

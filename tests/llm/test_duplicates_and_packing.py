@@ -82,6 +82,16 @@ def test_word_ids_are_the_tokenizers_own(tokenizer):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(texts)] == want
 
 
+def test_case_and_closing_signs_make_no_new_words(tokenizer):
+    own, full = encode.WordEncoder(tokenizer), Tokenizer.from_file(tokenizer)
+    text = "Words, words. WORDS! words"
+    assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == full.encode(text, add_special_tokens=False).ids
+    assert own.known.keys() == {"words", ",", ".", "!"}
+    # Signs that follow another sign belong to its piece, special tokens only count in their own case.
+    for text in ("a... b '. _. 1. ½, x!? \x1c. \n. y.\nz", "<|endoftext|>. A. <|ENDOFTEXT|>.", "<|ENDOFTEXT|> 's. a'so. we'll, it's; O'T"):
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == full.encode(text, add_special_tokens=False).ids
+
+
 def test_plans_fill_sequences_without_gaps():
     rng = random.Random(1)
     for capacity in (5, 30, 2048):
