@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.llm.occurrences import TASK_BLOCKS, adjacent, by_block, frequent, kept_rows, longer_phrases, packed, unpacked
-from logscope.llm.store import stored, temporary
+from logscope.llm.store import discard, stored, temporary
 
 DISCOUNT = 0.4
 #: Words per block, about; scoring holds several numbers for each of them.
@@ -121,7 +121,8 @@ def score_documents(docs: DataFrame, order: int = 3, id_col: str = "doc_id", tex
         words = asked.agg(F.sum("n")).first()[0] or 0
         tables, level = [stored(frequent(asked, ["word"], 2), "lm-counts", outer=True)], relation
         for length in range(2, order + 1):
-            level = stored(kept_rows(level, tables[-1], words=length == 2), "lm-occurrences")
+            level = stored(kept_rows(level, tables[-1], words=length == 2), f"lm-occurrences-{length}")
+            discard(f"lm-occurrences-{length - 1}")
             tables.append(stored(frequent(longer_phrases(level), ["one", "other"], 2), "lm-counts", outer=True))
     counts = tables[0].select("place", "total", F.lit(1).alias("order"))
     for length, table in enumerate(tables[1:], 2):
