@@ -76,7 +76,8 @@ def scores(rows: np.ndarray, totals: list[dict[str, np.ndarray]], words: int) ->
     """The number of words and the summed log score of each document in a block.
 
     ``totals`` has for each order the ``code`` and the ``total`` of those n-grams that occur
-    twice or more in all documents, which have ``words`` words. A document's own occurrences don't
+    twice or more in all documents, which have ``words`` words. The code is a word's number, or
+    the position where a longer n-gram first begins in the block. A document's own occurrences don't
     count as evidence for it. A word that no other document has counts as half an occurrence.
     """
     ends = rows == 0
@@ -85,10 +86,12 @@ def scores(rows: np.ndarray, totals: list[dict[str, np.ndarray]], words: int) ->
     place = np.arange(len(rows)) - np.append(0, np.flatnonzero(ends)[:-1] + 1)[doc]  # in its document
     score, before = np.zeros(len(rows)), np.zeros(len(rows))
     at, code, known = np.flatnonzero(~ends), rows[~ends], int(rows.max(initial=0)) + 1
+    own_code = np.arange(known)
     for order, found in enumerate(totals, 1):
         total, number = np.ones(known, np.int64), np.zeros(known, np.int64)
-        total[found["code"]] = found["total"]
-        number[found["code"]] = np.arange(1, len(found["code"]) + 1)
+        repeated = own_code[found["code"]]
+        total[repeated] = found["total"]
+        number[repeated] = np.arange(1, len(repeated) + 1)
         _, same, own = np.unique(doc[at] * known + code, return_inverse=True, return_counts=True)
         elsewhere = total[code] - own[same]
         if order == 1:
@@ -100,8 +103,10 @@ def scores(rows: np.ndarray, totals: list[dict[str, np.ndarray]], words: int) ->
         before, longer = np.zeros(len(rows)), np.zeros(len(rows), np.int64)
         before[at], longer[at] = elsewhere, number[code]
         at, keys = adjacent(longer)
-        keys, code = np.unique(keys, return_inverse=True)
+        keys, first, code = np.unique(keys, return_index=True, return_inverse=True)
         known = len(keys)
+        own_code = np.zeros(len(rows), np.int64)
+        own_code[at[first]] = np.arange(known)
     return lengths, np.bincount(doc, score, minlength=len(lengths))
 
 

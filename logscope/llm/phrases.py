@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.llm.occurrences import BLOCK_WORDS, TASK_BLOCKS, frequent, kept_rows, longer_phrases, packed
+from logscope.llm.occurrences import BLOCK_WORDS, TASK_BLOCKS, frequent, frequent_longer, kept_rows, named_once, packed
 from logscope.llm.store import discard, stored, temporary
 
 #: A-Z lower-cased, everything that ends a piece as a full stop, tabs as spaces.
@@ -81,7 +81,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
         words = relation.select("block", F.explode("words").alias("word"))
         words = words.select((F.shiftleft("block", 32) + F.col("word.code")).alias("place"), "word.lang", "word.word", "word.n")
         sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("size")), "languages", outer=True)
-        found = stored(frequent(words, ["lang", "word"], least), "frequent-1")
+        found = stored(named_once(frequent(words, ["lang", "word"], least), "lang", "word"), "frequent-1")
         total = F.array("total")
         named = found.where("gram = place").select(
             "gram", "lang", F.array(F.col("word").cast("string")).alias("words"), total.alias("heads"), total.alias("tails")
@@ -91,7 +91,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
             relation = stored(kept_rows(relation, found, words=length == 2), f"occurrences-{length}")
             discard(f"occurrences-{length - 1}")
             discard(f"frequent-{length - 1}")
-            found = stored(frequent(longer_phrases(relation), ["one", "other"], least), f"frequent-{length}")
+            found = frequent_longer(relation, least, f"frequent-{length}", "one", "other")
             first, last = (levels[-1].select(*[F.col(c).alias(f"{side}_{c}") for c in levels[-1].columns]) for side in ("one", "other"))
             both = found.where("gram = place").join(first, F.col("one") == F.col("one_gram")).join(last, F.col("other") == F.col("other_gram"))
             named = both.select(

@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from logscope.llm import phrases
+from logscope.llm import occurrences, phrases
 
 
 def plain_collocations(rows, least, longest, top):
@@ -51,3 +52,14 @@ def test_no_documents_and_odd_ones(spark, odd_docs, no_docs):
     found = {r.phrase: (r.a, r.l, r.r) for r in phrases.collocations(odd_docs).collect()}
     # Every other phrase of the repeated sentence lies within a longer one as often.
     assert found["the quick brown fox jumps"] == (4000, 8000, 4000) and "quick brown" not in found
+
+
+def test_shares_hold_every_phrase_once(spark):
+    numbers = np.random.default_rng(5).integers(0, 30, 400)
+    rows = [(block, [1000 + i for i in range(29)], bytearray(occurrences.packed(np.roll(numbers, block)))) for block in range(3)]
+    relation = spark.createDataFrame(rows, "block long, grams array<long>, rows binary")
+    shares = [{tuple(r) for r in occurrences.longer_phrases(relation, share, 4).collect()} for share in range(4)]
+    every = [tuple(r) for r in occurrences.longer_phrases(relation).collect()]
+    assert all(shares) and sum(map(len, shares)) == len(every) and set.union(*shares) == set(every)
+    phrases_of = [{r[1:3] for r in share} for share in shares]  # A phrase is in the same share in all blocks.
+    assert sum(map(len, phrases_of)) == len(set.union(*phrases_of))
