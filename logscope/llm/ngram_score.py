@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.occurrences import TASK_BLOCKS, adjacent, by_block, frequent, kept_rows, longer_phrases, packed, unpacked
+from logscope.llm.occurrences import TASK_BLOCKS, adjacent, by_block, frequent, frequent_longer, kept_rows, named_once, packed, unpacked
 from logscope.llm.store import discard, stored, temporary
 
 DISCOUNT = 0.4
@@ -124,11 +124,11 @@ def score_documents(docs: DataFrame, order: int = 3, id_col: str = "doc_id", tex
         asked = relation.select("block", F.explode("words").alias("word"))
         asked = asked.select((F.shiftleft("block", 32) + F.col("word.code")).alias("place"), "word.word", "word.n")
         words = asked.agg(F.sum("n")).first()[0] or 0
-        tables, level = [stored(frequent(asked, ["word"], 2), "lm-counts", outer=True)], relation
+        tables, level = [stored(named_once(frequent(asked, ["word"], 2)), "lm-counts", outer=True)], relation
         for length in range(2, order + 1):
             level = stored(kept_rows(level, tables[-1], words=length == 2), f"lm-occurrences-{length}")
             discard(f"lm-occurrences-{length - 1}")
-            tables.append(stored(frequent(longer_phrases(level), ["one", "other"], 2), "lm-counts", outer=True))
+            tables.append(frequent_longer(level, 2, "lm-counts", outer=True))
     counts = tables[0].select("place", "total", F.lit(1).alias("order"))
     for length, table in enumerate(tables[1:], 2):
         counts = counts.union(table.select("place", "total", F.lit(length)))
