@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from logscope.llm import occurrences, phrases
+from logscope.llm import ngram_score, occurrences, phrases, store
 
 
 def plain_collocations(rows, least, longest, top):
@@ -63,3 +63,35 @@ def test_shares_hold_every_phrase_once(spark):
     assert all(shares) and sum(map(len, shares)) == len(every) and set.union(*shares) == set(every)
     phrases_of = [{r[1:3] for r in share} for share in shares]  # A phrase is in the same share in all blocks.
     assert sum(map(len, phrases_of)) == len(set.union(*phrases_of))
+
+
+@pytest.mark.parametrize(
+    "module, run, words, relation",
+    [(ngram_score, ngram_score.score_documents, "lm-words", "lm-named")],
+)
+def test_word_lists_go_before_the_next_relation(spark, monkeypatch, module, run, words, relation):
+    there = {}
+
+    def watched(df, label, outer=False):
+        there[label] = {folder[0] for folders in store._written for folder in folders}
+        return store.stored(df, label, outer)
+
+    monkeypatch.setattr(module, "stored", watched)
+    docs = spark.createDataFrame([(1, "en", "some words again"), (2, "en", "some words again")], "doc_id long, lang string, text string")
+    assert run(docs).count() in (0, 2)
+    assert words in there and words not in there[relation]
+
+
+def test_shares_hold_every_run_of_words_once():
+    rng = np.random.default_rng(7)
+    rows, grams = rng.integers(0, 30, 400), np.where(np.arange(1, 30) % 7, np.arange(1, 30) * 1000, 0)
+    names = np.append(0, grams)[rows]
+    runs, places = {}, []
+    for share in range(ngram_score.SHARES):
+        at, code = ngram_score.word_runs(rows, grams, 3, share)
+        places += at.tolist()
+        for place, number in zip(at.tolist(), code.tolist()):
+            run = names[place : place + 3].tolist()
+            runs.setdefault((share, number), set()).add(tuple(run if all(run) else run[:2]))
+    assert sorted(places) == np.flatnonzero((names[:-1] > 0) & (names[1:] > 0)).tolist()
+    assert all(len(own) == 1 for own in runs.values()) and len(runs) == len(set.union(*runs.values()))
