@@ -86,17 +86,17 @@ def frequent(phrases: DataFrame, keys: list[str], least: int) -> DataFrame:
 
 
 def named_once(found: DataFrame, *keys: str) -> DataFrame:
-    """``found`` with its ``keys`` only where ``gram`` is the phrase's own place, as one row names a phrase for all."""
-    return found.select("place", "gram", "total", *[F.when(F.col("gram") == F.col("place"), F.col(key)).alias(key) for key in keys])
+    """``found`` with ``total`` and its ``keys`` only where ``gram`` is the phrase's own place, as one row names a phrase for all."""
+    return found.select("place", "gram", *[F.when(F.col("gram") == F.col("place"), F.col(key)).alias(key) for key in ("total", *keys)])
 
 
-def frequent_longer(relation: DataFrame, least: int, label: str, *keys: str, outer: bool = False) -> DataFrame:
+def frequent_longer(relation: DataFrame, least: int, label: str, *keys: str) -> DataFrame:
     """The frequent phrases of one word more than those of ``relation``, stored as ``label`` with ``keys`` named once.
 
     They are counted in shares, so that only one share's shuffle files take disk at a time.
     """
     shares = (frequent(longer_phrases(relation, share, SHARES), ["one", "other"], least) for share in range(SHARES))
-    return reduce(DataFrame.union, [stored(named_once(found, *keys), label, outer) for found in shares])
+    return reduce(DataFrame.union, [stored(named_once(found, *keys), label) for found in shares])
 
 
 def by_block(found: DataFrame, *columns: str) -> GroupedData:

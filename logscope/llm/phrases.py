@@ -77,11 +77,13 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     their last 1, 2, ... words occur. ``inside`` is the highest count of a phrase one word longer.
     """
     with temporary():
-        relation = stored(word_relation(docs), "occurrences-1")
+        relation = stored(word_relation(docs), "words")
         words = relation.select("block", F.explode("words").alias("word"))
         words = words.select((F.shiftleft("block", 32) + F.col("word.code")).alias("place"), "word.lang", "word.word", "word.n")
         sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("size")), "languages", outer=True)
         found = stored(named_once(frequent(words, ["lang", "word"], least), "lang", "word"), "frequent-1")
+        relation = stored(relation.select("block", "rows"), "occurrences-1")
+        discard("words")  # They take disk that the relations of longer phrases need.
         total = F.array("total")
         named = found.where("gram = place").select(
             "gram", "lang", F.array(F.col("word").cast("string")).alias("words"), total.alias("heads"), total.alias("tails")

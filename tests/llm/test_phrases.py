@@ -67,7 +67,7 @@ def test_shares_hold_every_phrase_once(spark):
 
 @pytest.mark.parametrize(
     "module, run, words, relation",
-    [(ngram_score, ngram_score.score_documents, "lm-words", "lm-named")],
+    [(phrases, phrases.collocations, "words", "occurrences-2"), (ngram_score, ngram_score.score_documents, "lm-words", "lm-named")],
 )
 def test_word_lists_go_before_the_next_relation(spark, monkeypatch, module, run, words, relation):
     there = {}
